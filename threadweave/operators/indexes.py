@@ -27,16 +27,18 @@ POST_USERS_COLUMNS = ["url", "author", "created_utc", "created_ms", "subreddit",
 
 def user_posts_table(clean: DataFrame) -> DataFrame:
     """By-user index: one row per (author, created_utc); the comment with the
-    greatest id survives when several share the second."""
+    greatest id survives when several share the second. A re-scraped copy of
+    one id keeps the greatest body, which is the edited text (an edit appends
+    to the original)."""
     rest = [c for c in USER_POSTS_COLUMNS if c not in ("author", "created_utc")]
-    return latest_per_key(clean, ["author", "created_utc"], ["id"], rest)
+    return latest_per_key(clean, ["author", "created_utc"], ["id", "body"], rest)
 
 
 def post_users_table(clean: DataFrame) -> DataFrame:
     """By-post index: one row per (url, author); the comment with the greatest
-    (created_utc, id) survives."""
+    (created_utc, id) survives, then the greatest body."""
     rest = [c for c in POST_USERS_COLUMNS if c not in ("url", "author")]
-    return latest_per_key(clean, ["url", "author"], ["created_utc", "id"], rest)
+    return latest_per_key(clean, ["url", "author"], ["created_utc", "id", "body"], rest)
 
 
 def ordered_list(df: DataFrame, key: str, item: str, order: list[str],
@@ -67,7 +69,7 @@ def submission_titles(submissions: DataFrame) -> DataFrame:
 
 def post_catalog(clean: DataFrame, submissions: DataFrame) -> DataFrame:
     """Title and latest comment body by post url."""
-    bodies = latest_per_key(clean, ["url"], ["created_utc", "id"], ["body"])
+    bodies = latest_per_key(clean, ["url"], ["created_utc", "id", "body"], ["body"])
     return bodies.join(submission_titles(submissions), "url", "left").select("url", "title", "body")
 
 
