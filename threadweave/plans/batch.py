@@ -10,7 +10,7 @@ from threadweave.operators import graph, indexes
 from threadweave.operators.skew import DEFAULT_BLOCK_ROWS
 from threadweave.operators.components import connected_components
 from threadweave.plans.common import clean, requested_names
-from threadweave.session import new_run_dir
+from threadweave.session import materialize, new_run_dir
 from threadweave.sources.comments import clean_comments, comment_rejections
 from threadweave.sources.tables import read_table
 
@@ -21,7 +21,9 @@ def batch_graph(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_sym_edges(spark: SparkSession, root: str) -> DataFrame:
-    return graph.symmetrize(batch_graph(spark, root))
+    """The graph in both directions, stored once in the shared folder because
+    the neighbourhood and ranking jobs read it several times."""
+    return materialize(graph.symmetrize(batch_graph(spark, root)))
 
 
 def co_comment_pairs(spark: SparkSession, root: str) -> DataFrame:

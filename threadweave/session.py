@@ -58,3 +58,11 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared folder for one job run."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the
+    stored copy: later stages that read it several times do not recompute
+    it, and a lost executor does not replay its lineage."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
