@@ -82,3 +82,17 @@ def archive_rejections(lines: DataFrame) -> DataFrame:
 def write_archive(loaded: DataFrame, path: str) -> None:
     """Store loaded comments partitioned by month, so month filters prune."""
     loaded.write.mode("errorifexists").partitionBy("year_month").parquet(path)
+
+
+def archive_line_reasons(lines: DataFrame) -> DataFrame:
+    """Lines of the monthly files with the first rule they fail (null when
+    the line is a usable comment): bad_json, no_author, deleted, bad_time."""
+    files = archive_files_only(lines)
+    parsed = files.withColumn("_j", parse_json_object("line", _RAW_PARSE))
+    ok = is_json_object(F.col("_j"))
+    author = F.col("_j.author")
+    reason = (F.when(~ok, "bad_json")
+              .when(author.isNull(), "no_author")
+              .when(author == "[deleted]", "deleted")
+              .when(epoch_seconds(F.col("_j.created_utc")).isNull(), "bad_time"))
+    return parsed.select("path", "line", reason.alias("reason"))
