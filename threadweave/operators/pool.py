@@ -2,32 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadweave.functions.columns import draw_index
-from threadweave.session import materialize
+from threadweave.operators.numbering import dense_number
 
 
 def post_pool(submissions: DataFrame) -> DataFrame:
     """(pool_idx, url, title): distinct (url, title) of submissions with a
-    url, numbered from 0 by url then title (null title first).
-
-    The numbering is a global order, done as a range-partitioned sort with a
-    per-partition offset (no single-task window): each partition counts its
-    rows, the counts are summed in partition order, and every row adds its
-    partition's offset to its position inside the partition."""
+    url, numbered from 0 by url then title (null title first)."""
     distinct = submissions.where(F.col("url").isNotNull()).select("url", "title").distinct()
-    ordered = distinct.repartitionByRange("url", F.col("title").asc_nulls_first()) \
-        .sortWithinPartitions("url", F.col("title").asc_nulls_first())
-    tagged = materialize(ordered.withColumn("_part", F.spark_partition_id())
-                         .withColumn("_pos", F.monotonically_increasing_id()))
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    offsets = counts.withColumn(
-        "_offset", F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-    numbered = tagged.join(F.broadcast(offsets), "_part").withColumn(
-        "pool_idx", F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos") - F.col("_first"))
-    return numbered.select(F.col("pool_idx").cast("bigint"), "url", "title")
+    numbered = dense_number(distinct, [F.col("url"), F.col("title").asc_nulls_first()], "pool_idx")
+    return numbered.select("pool_idx", "url", "title")
 
 
 def assign_posts(comments: DataFrame, pool: DataFrame, n: int = 3001, seed: int = 42) -> DataFrame:
@@ -38,7 +25,7 @@ def assign_posts(comments: DataFrame, pool: DataFrame, n: int = 3001, seed: int
     it small enough."""
     size = min(n, pool.count())
     if size == 0:
-        return comments.select("id", "author").limit(0).select(
+        return comments.where(F.lit(False)).select(
             "id", "author", F.lit(None).cast("bigint").alias("pool_idx"),
             F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("title"))
     drawn = comments.withColumn("pool_idx", draw_index("id", size, seed))
