@@ -29,16 +29,20 @@ def user_posts_table(clean: DataFrame) -> DataFrame:
     """By-user index: one row per (author, created_utc); the comment with the
     greatest id survives when several share the second. A re-scraped copy of
     one id keeps the greatest body, which is the edited text (an edit appends
-    to the original)."""
+    to the original); remaining ties are broken on the other columns so the
+    survivor is always the same."""
     rest = [c for c in USER_POSTS_COLUMNS if c not in ("author", "created_utc")]
-    return latest_per_key(clean, ["author", "created_utc"], ["id", "body"], rest)
+    return latest_per_key(clean, ["author", "created_utc"],
+                          ["id", "body", "url", "subreddit", "title"], rest)
 
 
 def post_users_table(clean: DataFrame) -> DataFrame:
     """By-post index: one row per (url, author); the comment with the greatest
-    (created_utc, id) survives, then the greatest body."""
+    (created_utc, id) survives, then the greatest body (remaining ties are
+    broken on the other columns so the survivor is always the same)."""
     rest = [c for c in POST_USERS_COLUMNS if c not in ("url", "author")]
-    return latest_per_key(clean, ["url", "author"], ["created_utc", "id", "body"], rest)
+    return latest_per_key(clean, ["url", "author"],
+                          ["created_utc", "id", "body", "subreddit", "title"], rest)
 
 
 def ordered_list(df: DataFrame, key: str, item: str, order: list[str],

@@ -91,12 +91,14 @@ FROM clean_m"""
 
 USER_POSTS_TABLE_SQL = "WITH " + CLEAN_COMMENTS_CTE + """
 SELECT author, created_utc, created_ms, url, subreddit, title, year_month, body
-FROM (SELECT *, row_number() OVER (PARTITION BY author, created_utc ORDER BY id DESC, body DESC) AS rn
+FROM (SELECT *, row_number() OVER (PARTITION BY author, created_utc ORDER BY id DESC, body DESC NULLS LAST,
+                   url DESC NULLS LAST, subreddit DESC NULLS LAST, title DESC NULLS LAST) AS rn
       FROM clean_m) WHERE rn = 1"""
 
 POST_USERS_TABLE_SQL = "WITH " + CLEAN_COMMENTS_CTE + """
 SELECT url, author, created_utc, created_ms, subreddit, title, year_month, body
-FROM (SELECT *, row_number() OVER (PARTITION BY url, author ORDER BY created_utc DESC, id DESC, body DESC) AS rn
+FROM (SELECT *, row_number() OVER (PARTITION BY url, author ORDER BY created_utc DESC, id DESC,
+                   body DESC NULLS LAST, subreddit DESC NULLS LAST, title DESC NULLS LAST) AS rn
       FROM clean_m) WHERE rn = 1"""
 
 POSTS_BY_USER_SQL = "WITH " + CLEAN_COMMENTS_CTE + """
@@ -115,14 +117,15 @@ titles AS (
 ),
 bodies AS (
   SELECT url, body FROM (
-    SELECT url, body, row_number() OVER (PARTITION BY url ORDER BY created_utc DESC, id DESC, body DESC) AS rn
+    SELECT url, body, row_number() OVER (PARTITION BY url ORDER BY created_utc DESC, id DESC, body DESC NULLS LAST) AS rn
     FROM clean) WHERE rn = 1
 )
 SELECT b.url, t.title, b.body FROM bodies b LEFT JOIN titles t USING (url)"""
 
 FIRST_POSTS_SQL = "WITH " + CLEAN_COMMENTS_CTE + """,
 up AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY author, created_utc ORDER BY id DESC, body DESC) AS rn
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY author, created_utc ORDER BY id DESC, body DESC NULLS LAST,
+                 url DESC NULLS LAST, subreddit DESC NULLS LAST, title DESC NULLS LAST) AS rn
                  FROM clean) WHERE rn = 1
 )
 SELECT author, "rank", created_utc, url, title FROM (
@@ -131,7 +134,8 @@ WHERE "rank" <= 5"""
 
 REQUESTED_USER_POSTS_SQL = "WITH " + CLEAN_COMMENTS_CTE + """,
 up AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY author, created_utc ORDER BY id DESC, body DESC) AS rn
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY author, created_utc ORDER BY id DESC, body DESC NULLS LAST,
+                 url DESC NULLS LAST, subreddit DESC NULLS LAST, title DESC NULLS LAST) AS rn
                  FROM clean) WHERE rn = 1
 )
 SELECT author, created_utc, url, title, body FROM up
