@@ -17,54 +17,88 @@ The hashes are deterministic, so a retried task rebuilds the same blocks.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK_ROWS = 4096
+DEFAULT_BLOCK_ROWS = 1024
+
+# Hot-key tables up to this many keys (a few tens of MB) are broadcast.
+MAX_BROADCAST_HOT_KEYS = 200_000
+
+# Target join output rows per task, and an upper bound on join partitions.
+ROWS_PER_TASK = 2_000_000
+MAX_JOIN_PARTITIONS = 100_000
 
 
 def _blocks(count_col: str, block_rows: int) -> Column:
     return F.ceil(F.col(count_col) / F.lit(block_rows)).cast("int")
 
 
-def hot_key_blocks(left: DataFrame, right: DataFrame, on: list[str],
-                   block_rows: int) -> DataFrame:
-    """Per key present on both sides with more than ``block_rows`` rows on
-    either side: how many row blocks each side is cut into.
-
-    Its size is bounded by (rows of both sides) / ``block_rows`` keys; the
-    planner broadcasts it only when its measured size is under the broadcast
-    threshold and shuffles it otherwise.
-    """
+def key_sizes(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """Rows per join key on each side, for keys present on both sides."""
     lc = left.groupBy(*on).agg(F.count(F.lit(1)).alias("_ln"))
     rc = right.groupBy(*on).agg(F.count(F.lit(1)).alias("_rn"))
-    return (lc.join(rc, on)
-            .where((F.col("_ln") > block_rows) | (F.col("_rn") > block_rows))
-            .select(*on, _blocks("_ln", block_rows).alias("_lb"),
-                    _blocks("_rn", block_rows).alias("_rb")))
+    return lc.join(rc, on)
+
+
+def join_partitions(spark, expected_rows: float, rows_per_task: int = ROWS_PER_TASK) -> int:
+    """Partitions for a join expected to emit ``expected_rows`` rows: at
+    least the cluster's parallelism, and about ``rows_per_task`` each."""
+    parallelism = spark.sparkContext.defaultParallelism
+    return int(max(parallelism, min(MAX_JOIN_PARTITIONS, math.ceil(expected_rows / rows_per_task))))
 
 
 def spread_join(left: DataFrame, right: DataFrame, on: list[str],
                 left_spread: list[str], right_spread: list[str],
-                block_rows: int | None = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                block_rows: int | None = DEFAULT_BLOCK_ROWS,
+                max_broadcast_keys: int = MAX_BROADCAST_HOT_KEYS) -> DataFrame:
     """Inner equi-join of ``left`` and ``right`` on ``on`` with hot keys split.
 
     ``left_spread`` / ``right_spread`` name the columns whose hash places a row
     in its block (use columns that vary within a key, such as the user).
     Non-key column names of the two sides must differ. ``block_rows=None``
     gives the plain join.
+
+    Per-key row counts of both sides are computed first (one aggregate job).
+    They give the exact number of output rows, which sets the number of join
+    partitions: adaptive execution sizes partitions by their input bytes and
+    would pack a join whose output is thousands of times its input into a
+    few tasks. Keys with more than ``block_rows`` rows on a side are cut into
+    blocks; up to ``max_broadcast_keys`` such keys are broadcast to tag rows
+    without a shuffle, more are joined by a shuffle that adaptive execution
+    splits where a key is large on input.
     """
     if block_rows is None:
         return left.join(right, on)
-    blocks = hot_key_blocks(left, right, on, block_rows)
-    lb = F.coalesce(F.col("_lb"), F.lit(1))
-    rb = F.coalesce(F.col("_rb"), F.lit(1))
-    lhs = (left.join(blocks, on, "left")
-           .withColumn("_i", F.pmod(F.xxhash64(*left_spread), lb).cast("int"))
-           .withColumn("_j", F.explode(F.sequence(F.lit(0), rb - 1)))
-           .drop("_lb", "_rb"))
-    rhs = (right.join(blocks, on, "left")
-           .withColumn("_j", F.pmod(F.xxhash64(*right_spread), rb).cast("int"))
-           .withColumn("_i", F.explode(F.sequence(F.lit(0), lb - 1)))
-           .drop("_lb", "_rb"))
-    return lhs.join(rhs, on + ["_i", "_j"]).drop("_i", "_j")
+    spark = left.sparkSession
+    sizes = key_sizes(left, right, on).persist()
+    stats = sizes.agg(
+        F.sum(F.col("_ln").cast("double") * F.col("_rn")).alias("out"),
+        F.count(F.when((F.col("_ln") > block_rows) | (F.col("_rn") > block_rows), 1)).alias("hot"),
+    ).first()
+    parts = join_partitions(spark, stats["out"] or 0.0)
+    keys = on + ["_i", "_j"]
+    if not stats["hot"]:
+        sizes.unpersist()
+        lhs = left.withColumn("_i", F.lit(0)).withColumn("_j", F.lit(0))
+        rhs = right.withColumn("_i", F.lit(0)).withColumn("_j", F.lit(0))
+    else:
+        blocks = (sizes.where((F.col("_ln") > block_rows) | (F.col("_rn") > block_rows))
+                  .select(*on, _blocks("_ln", block_rows).alias("_lb"),
+                          _blocks("_rn", block_rows).alias("_rb")))
+        if stats["hot"] <= max_broadcast_keys:
+            blocks = F.broadcast(blocks)
+        lb = F.coalesce(F.col("_lb"), F.lit(1))
+        rb = F.coalesce(F.col("_rb"), F.lit(1))
+        lhs = (left.join(blocks, on, "left")
+               .withColumn("_i", F.pmod(F.xxhash64(*left_spread), lb).cast("int"))
+               .withColumn("_j", F.explode(F.sequence(F.lit(0), rb - 1)))
+               .drop("_lb", "_rb"))
+        rhs = (right.join(blocks, on, "left")
+               .withColumn("_j", F.pmod(F.xxhash64(*right_spread), rb).cast("int"))
+               .withColumn("_i", F.explode(F.sequence(F.lit(0), lb - 1)))
+               .drop("_lb", "_rb"))
+    return (lhs.repartition(parts, *keys).join(rhs.repartition(parts, *keys), keys)
+            .drop("_i", "_j"))
