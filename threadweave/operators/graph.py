@@ -124,3 +124,18 @@ def merge_layers(batch_edges: DataFrame, rt_edges: DataFrame) -> DataFrame:
     merged = (b.unionByName(r).groupBy("user1", "user2")
               .agg(F.sum("batch_weight").alias("batch_weight"), F.sum("rt_weight").alias("rt_weight")))
     return merged.withColumn("weight", F.col("batch_weight") + F.col("rt_weight"))
+
+
+def incident_edges(members: DataFrame, users: DataFrame, name: str = "user_name",
+                   block_rows: int | None = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """(user1, user2, weight) for every fellow ``user2`` of each given user
+    ``user1``: the rows of the symmetric graph whose first column is one of
+    ``users``, computed without building the rest of the graph. Only the
+    given users' memberships are joined to the post's other commenters, so
+    the pair work is proportional to those users' posts."""
+    wanted = users.select(F.col(name).alias("author")).distinct()
+    left = members.join(wanted, "author", "left_semi").select("url", F.col("author").alias("user1"))
+    right = members.select("url", F.col("author").alias("user2"))
+    pairs = spread_join(left, right, ["url"], ["user1"], ["user2"], block_rows)
+    return (pairs.where(F.col("user1") != F.col("user2"))
+            .groupBy("user1", "user2").agg(F.count(F.lit(1)).alias("weight")))
