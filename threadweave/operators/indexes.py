@@ -93,27 +93,34 @@ def lookup(table: DataFrame, keys: DataFrame, table_key: str, key: str) -> DataF
     return table.join(wanted, table_key, "left_semi")
 
 
+def write_sorted(df: DataFrame, order: list, path: str, partition_by: str | None = None) -> None:
+    """Write ``df`` range-partitioned and sorted on ``order``: files are
+    globally ordered, so Parquet min/max statistics skip row groups on
+    lookups by the leading column, and one key's rows may span tasks."""
+    writer = df.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+
+
 def write_user_posts(user_posts: DataFrame, path: str) -> None:
     """Store the by-user index partitioned by month, sorted by (author,
     created_utc) inside each file; range partitioning keeps a prolific user's
     rows spread over several files instead of one task."""
-    (user_posts.repartitionByRange("year_month", "author", "created_utc")
-     .sortWithinPartitions("year_month", "author", "created_utc")
-     .write.mode("errorifexists").partitionBy("year_month").parquet(path))
+    write_sorted(user_posts, ["year_month", "author", "created_utc"], path, partition_by="year_month")
 
 
 def write_post_users(post_users: DataFrame, path: str) -> None:
     """Store the by-post index sorted by (url, author)."""
-    (post_users.repartitionByRange("url", "author")
-     .sortWithinPartitions("url", "author")
-     .write.mode("errorifexists").parquet(path))
+    write_sorted(post_users, ["url", "author"], path)
 
 
 def write_edges(sym_edges: DataFrame, path: str) -> None:
     """Store both directions of each edge clustered by user1, heaviest first.
 
-    Range partitioning on (user1, weight desc) gives globally sorted files
-    and splits a user with a huge fellow list across tasks."""
+    Hash partitioning on user1 keeps each user's fellows together in one
+    file, sorted by weight; a user's fellow list is bounded by the number of
+    users, so no partition grows with the comment volume."""
     order = [F.col("user1"), F.col("weight").desc(), F.col("user2")]
-    (sym_edges.repartitionByRange(*order).sortWithinPartitions(*order)
+    (sym_edges.repartition("user1").sortWithinPartitions(*order)
      .write.mode("errorifexists").parquet(path))
