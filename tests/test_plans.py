@@ -31,3 +31,10 @@ def test_scan_is_pruned_and_filtered(spark):
     for line in comment_scans:
         read_schema = line.split("ReadSchema: ")[1]
         assert "body" not in read_schema and "score" not in read_schema
+
+
+def test_top_k_keeps_partial_limits_before_the_shuffle(spark):
+    plan = _plan(batch.top_neighbors(spark, data_root("sf0.001")))
+    lines = [line for line in plan.splitlines() if "WindowGroupLimit" in line or "Exchange" in line]
+    kinds = ["limit" if "WindowGroupLimit" in line else "exchange" for line in lines]
+    assert kinds[:3] == ["limit", "exchange", "limit"]
