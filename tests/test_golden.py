@@ -45,16 +45,16 @@ def test_history_graph(history):
 def test_recommendations_from_history(history, sym):
     members = graph.memberships(history)
     fellows = graph.top_neighbors(sym, 6)
-    picks = rec.first_unseen(fellows, members, prefix=1)
+    picks = rec.first_unseen(fellows, members)
     assert rows_of(picks, "user", "rank", "fellow", "url") == [
         ("ann", 1, "bob", "p3"), ("ann", 2, "cat", "p4"), ("bob", 2, "cat", "p4"),
         ("bob", 3, "dan", "p6"), ("cat", 1, "ann", "p2"), ("cat", 2, "bob", "p2"),
         ("dan", 1, "bob", "p1")]
 
 
-def test_cold_start(spark, sym):
+def test_cold_start(spark, history):
     names = spark.createDataFrame([("ann",), ("eve",)], "user_name string")
-    assert rows_of(graph.cold_start_users(names, sym), "user_name") == [("eve",)]
+    assert rows_of(graph.cold_start_users(names, graph.memberships(history)), "user_name") == [("eve",)]
 
 
 def test_ego_graph_of_dan(spark, sym):

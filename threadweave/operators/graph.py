@@ -65,16 +65,6 @@ def co_comment_edges(members: DataFrame, keys: tuple[str, ...] = (),
     return edge_weights(co_comment_pairs(members, keys, block_rows), keys)
 
 
-def canonical_pairs(df: DataFrame, a: str = "user1", b: str = "user2") -> DataFrame:
-    """Put the smaller name first."""
-    return df.withColumn("_a", F.least(a, b)).withColumn("_b", F.greatest(a, b)) \
-        .drop(a, b).withColumnRenamed("_a", a).withColumnRenamed("_b", b)
-
-
-def drop_self_pairs(df: DataFrame, a: str = "user1", b: str = "user2") -> DataFrame:
-    return df.where(F.col(a) != F.col(b))
-
-
 def symmetrize(edges: DataFrame, weight: str = "weight") -> DataFrame:
     """Emit every undirected edge in both directions, in one pass (no union
     and no second scan of the input)."""
@@ -105,10 +95,21 @@ def strongest_fellow(sym_edges: DataFrame) -> DataFrame:
                       edge_label("weight", "fellow").alias("label"))
 
 
-def cold_start_users(names: DataFrame, sym_edges: DataFrame, name: str = "user_name") -> DataFrame:
-    """Names with no fellow in the graph (anti-join on the exact name)."""
-    has_fellow = sym_edges.select(F.col("user1").alias(name))
-    return names.join(has_fellow, name, "left_anti")
+def cold_start_users(names: DataFrame, members: DataFrame, name: str = "user_name") -> DataFrame:
+    """Names with no fellow, matched exactly. A user has a fellow exactly when one
+    of their posts has two members, so no pairs are needed. ``members`` must be
+    distinct per (url, author)."""
+    shared = members.groupBy("url").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("url")
+    theirs = members.select("url", F.col("author").alias(name)).join(names.select(name).distinct(), name, "left_semi")
+    return names.join(theirs.join(shared, "url", "left_semi").select(name), name, "left_anti")
+
+
+def component_edges(members: DataFrame) -> DataFrame:
+    """(author, first_author): each post's members linked to its smallest one.
+    These connect the same users as all pairs of the post, in linear size."""
+    first = members.groupBy("url").agg(F.min("author").alias("first_author"))
+    return (members.join(first, "url").where(F.col("author") != F.col("first_author"))
+            .select("author", "first_author").distinct())
 
 
 def merge_layers(batch_edges: DataFrame, rt_edges: DataFrame) -> DataFrame:

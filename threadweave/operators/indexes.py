@@ -10,8 +10,8 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str],
                    columns: list[str]) -> DataFrame:
     """Primary-key upsert: one row per ``keys``, the one greatest by ``order``.
 
-    ``max_by`` over a struct is a plain hash aggregate with map-side partial
-    results; no per-key sort or window is needed, so a hot key is cheap.
+    ``max_by`` keeps one row per key and map task before the shuffle, so a hot
+    key is cheap there; within a task the rows are sorted by key.
     """
     value = F.struct(*[F.col(c) for c in columns])
     rank = F.struct(*[F.col(c) for c in order])
@@ -23,6 +23,7 @@ USER_POSTS_COLUMNS = ["author", "created_utc", "created_ms", "url", "subreddit",
                       "year_month", "body"]
 POST_USERS_COLUMNS = ["url", "author", "created_utc", "created_ms", "subreddit", "title",
                       "year_month", "body"]
+EDGES_SCHEMA = "user1 string, user2 string, weight bigint"
 
 
 def user_posts_table(clean: DataFrame) -> DataFrame:

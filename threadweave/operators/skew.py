@@ -22,14 +22,15 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadweave.session import materialize
+
 DEFAULT_BLOCK_ROWS = 1024
 
 # Hot-key tables up to this many keys (a few tens of MB) are broadcast.
 MAX_BROADCAST_HOT_KEYS = 200_000
 
-# Target join output rows per task, and an upper bound on join partitions.
+# Target join output rows per task.
 ROWS_PER_TASK = 2_000_000
-MAX_JOIN_PARTITIONS = 100_000
 
 
 def _blocks(count_col: str, block_rows: int) -> Column:
@@ -47,7 +48,7 @@ def join_partitions(spark, expected_rows: float, rows_per_task: int = ROWS_PER_T
     """Partitions for a join expected to emit ``expected_rows`` rows: at
     least the cluster's parallelism, and about ``rows_per_task`` each."""
     parallelism = spark.sparkContext.defaultParallelism
-    return int(max(parallelism, min(MAX_JOIN_PARTITIONS, math.ceil(expected_rows / rows_per_task))))
+    return int(max(parallelism, math.ceil(expected_rows / rows_per_task)))
 
 
 def spread_join(left: DataFrame, right: DataFrame, on: list[str],
@@ -81,13 +82,13 @@ def spread_join(left: DataFrame, right: DataFrame, on: list[str],
     parts = join_partitions(spark, stats["out"] or 0.0)
     keys = on + ["_i", "_j"]
     if not stats["hot"]:
-        sizes.unpersist()
         lhs = left.withColumn("_i", F.lit(0)).withColumn("_j", F.lit(0))
         rhs = right.withColumn("_i", F.lit(0)).withColumn("_j", F.lit(0))
     else:
         blocks = (sizes.where((F.col("_ln") > block_rows) | (F.col("_rn") > block_rows))
                   .select(*on, _blocks("_ln", block_rows).alias("_lb"),
                           _blocks("_rn", block_rows).alias("_rb")))
+        blocks = materialize(blocks)
         if stats["hot"] <= max_broadcast_keys:
             blocks = F.broadcast(blocks)
         lb = F.coalesce(F.col("_lb"), F.lit(1))
@@ -100,5 +101,6 @@ def spread_join(left: DataFrame, right: DataFrame, on: list[str],
                .withColumn("_j", F.pmod(F.xxhash64(*right_spread), rb).cast("int"))
                .withColumn("_i", F.explode(F.sequence(F.lit(0), lb - 1)))
                .drop("_lb", "_rb"))
+    sizes.unpersist()
     return (lhs.repartition(parts, *keys).join(rhs.repartition(parts, *keys), keys)
             .drop("_i", "_j"))

@@ -11,6 +11,7 @@ from threadweave.operators.skew import DEFAULT_BLOCK_ROWS
 from threadweave.operators.components import connected_components
 from threadweave.plans.common import clean, requested_names
 from threadweave.session import materialize, new_run_dir
+from threadweave.sources.archive import archive_comments
 from threadweave.sources.comments import clean_comments, comment_rejections
 from threadweave.sources.tables import read_table
 
@@ -40,8 +41,8 @@ def symmetric_edge_table(spark: SparkSession, root: str) -> DataFrame:
     """Write the graph in both directions, clustered by user1 and heaviest
     first, and read the stored table back."""
     path = new_run_dir(spark, "edges")
-    indexes.write_edges(batch_sym_edges(spark, root), path)
-    return spark.read.parquet(path)
+    indexes.write_edges(graph.symmetrize(batch_graph(spark, root)), path)
+    return spark.read.schema(indexes.EDGES_SCHEMA).parquet(path)
 
 
 def monthly_edges(spark: SparkSession, root: str) -> DataFrame:
@@ -51,21 +52,23 @@ def monthly_edges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def strongest_fellow(spark: SparkSession, root: str) -> DataFrame:
-    return graph.strongest_fellow(batch_sym_edges(spark, root))
+    return graph.strongest_fellow(graph.symmetrize(batch_graph(spark, root)))
 
 
 def top_neighbors(spark: SparkSession, root: str) -> DataFrame:
-    return graph.top_neighbors(batch_sym_edges(spark, root), k=6)
+    return graph.top_neighbors(graph.symmetrize(batch_graph(spark, root)), k=6)
 
 
 def cold_start_users(spark: SparkSession, root: str) -> DataFrame:
     """Requested names (any route) that have no fellow."""
-    return graph.cold_start_users(requested_names(spark, root), batch_sym_edges(spark, root))
+    return graph.cold_start_users(requested_names(spark, root), graph.memberships(clean(spark, root)))
 
 
 def graph_components(spark: SparkSession, root: str) -> DataFrame:
     """Connected components labelled by their smallest member, with sizes."""
-    return connected_components(batch_graph(spark, root))
+    groups = connected_components(graph.component_edges(graph.memberships(clean(spark, root))), "author", "first_author")
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return groups.join(sizes, "component").select(F.col("node").alias("user"), "component", "size")
 
 
 def post_author_pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -87,15 +90,17 @@ def live_comments(spark: SparkSession, root: str) -> DataFrame:
 def user_posts_table(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the by-user index, then read it back."""
     path = new_run_dir(spark, "user_posts")
-    indexes.write_user_posts(indexes.user_posts_table(clean(spark, root)), path)
-    return spark.read.parquet(path).select(*indexes.USER_POSTS_COLUMNS)
+    table = indexes.user_posts_table(clean(spark, root))
+    indexes.write_user_posts(table, path)
+    return spark.read.schema(table.schema).parquet(path).select(*indexes.USER_POSTS_COLUMNS)
 
 
 def post_users_table(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the by-post index, then read it back."""
     path = new_run_dir(spark, "post_users")
-    indexes.write_post_users(indexes.post_users_table(clean(spark, root)), path)
-    return spark.read.parquet(path).select(*indexes.POST_USERS_COLUMNS)
+    table = indexes.post_users_table(clean(spark, root))
+    indexes.write_post_users(table, path)
+    return spark.read.schema(table.schema).parquet(path).select(*indexes.POST_USERS_COLUMNS)
 
 
 def posts_by_user(spark: SparkSession, root: str) -> DataFrame:
@@ -152,4 +157,14 @@ def batch_view_build(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_dir(spark, "batch")
     paths = build_batch_views(spark, read_table(spark, root, "comments"),
                               read_table(spark, root, "submissions"), out)
-    return spark.read.parquet(paths["edges"]).select("user1", "user2", "weight")
+    return spark.read.schema(indexes.EDGES_SCHEMA).parquet(paths["edges"])
+
+
+def archive_graph_build(spark: SparkSession, root: str, from_month: str = "2023_12") -> DataFrame:
+    """The batch build straight from the raw monthly archive files, starting with
+    ``from_month``; returns the stored graph (both directions)."""
+    comments, rejected = archive_comments(read_table(spark, root, "archive_lines"), from_month)
+    out = new_run_dir(spark, "archive-batch")
+    rejected.write.parquet(f"{out}/rejected_lines")
+    paths = build_batch_views(spark, comments, read_table(spark, root, "submissions"), out)
+    return spark.read.schema(indexes.EDGES_SCHEMA).parquet(paths["edges"])

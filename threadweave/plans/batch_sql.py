@@ -140,3 +140,19 @@ up AS (
 )
 SELECT author, created_utc, url, title, body FROM up
 WHERE author IN (SELECT user_name FROM view_requests WHERE user_name IS NOT NULL)"""
+
+ARCHIVE_GRAPH_BUILD_SQL = """
+WITH j AS (
+  SELECT line AS j FROM archive_lines
+  WHERE regexp_matches(path, '(^|/)RC_[0-9]{4}-[0-9]{2}$') AND right(path, 7) >= '2023-12'
+    AND json_valid(line) AND json_type(line) = 'OBJECT'
+),
+members AS (
+  SELECT DISTINCT s.url, json_extract_string(j, '$.author') AS author
+  FROM j JOIN submissions s ON s.name = json_extract_string(j, '$.link_id') AND s.url IS NOT NULL
+  WHERE json_extract_string(j, '$.id') IS NOT NULL AND json_type(j, '$.author') = 'VARCHAR'
+    AND json_extract_string(j, '$.author') <> '[deleted]'
+    AND regexp_full_match(trim(json_extract_string(j, '$.created_utc')), '[0-9]{1,10}')
+)
+SELECT a.author AS user1, b.author AS user2, count(*) AS weight
+FROM members a JOIN members b ON a.url = b.url AND a.author <> b.author GROUP BY 1, 2"""

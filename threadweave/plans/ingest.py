@@ -21,8 +21,11 @@ from threadweave.sources.tables import read_table
 
 def comment_json_scan(spark: SparkSession, root: str) -> DataFrame:
     """Every non-blank archive line parsed with the 21-field schema; lines
-    that are not JSON objects stay visible with ``corrupt`` true."""
+    that are not JSON objects stay visible with ``corrupt`` true, and their raw
+    text is stored in the run's folder."""
     scanned = archive.scan_comment_lines(read_table(spark, root, "archive_lines"))
+    (scanned.where("corrupt").select("path", "raw")
+     .write.parquet(f"{new_run_dir(spark, 'archive-scan')}/corrupt_lines"))
     return scanned.select("path", "corrupt", "id", "author", "created_text", "subreddit", "link_id")
 
 
@@ -38,7 +41,7 @@ def load_archive_months(spark: SparkSession, lines: DataFrame, out: str) -> dict
 def archive_month_load(spark: SparkSession, root: str) -> DataFrame:
     paths = load_archive_months(spark, read_table(spark, root, "archive_lines"),
                                 new_run_dir(spark, "archive"))
-    return spark.read.parquet(paths["comments"]).select(*archive.ARCHIVE_COLUMNS)
+    return spark.read.schema(archive.LOADED_SCHEMA).parquet(paths["comments"]).select(*archive.ARCHIVE_COLUMNS)
 
 
 def post_pool(spark: SparkSession, root: str) -> DataFrame:
@@ -66,7 +69,7 @@ def publish_ticks(lines: DataFrame, out: str, max_per_line: int = 1000,
     paths = {"messages": f"{out}/messages", "rejected": f"{out}/rejected"}
     ticks.tick_rejections(lines).write.mode("errorifexists").parquet(paths["rejected"])
     elements = ticks.tick_elements(lines).where(F.col("pos") < max_per_line)
-    objects = elements.where(F.col("element").startswith("{"))
+    objects = elements.where("is_object")
     ordered = objects.repartitionByRange("line_no", "pos").sortWithinPartitions("line_no", "pos")
     write_messages(ordered.select(F.col("element").alias("value")), paths["messages"],
                    kafka_options, topic)

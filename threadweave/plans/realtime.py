@@ -7,12 +7,20 @@ same views incrementally; these batch forms serve backfills and audits.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadweave.operators import realtime
 from threadweave.plans.common import clean, stream
+from threadweave.session import new_run_dir
+from threadweave.sources.messages import message_rejections
+from threadweave.sources.tables import read_table
 
 
 def parse_stream_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Stream comments of the topic; all other messages are stored with their
+    partition, offset and reason in the run's folder."""
+    (message_rejections(read_table(spark, root, "stream_messages"))
+     .write.parquet(f"{new_run_dir(spark, 'messages')}/quarantine"))
     return stream(spark, root).select("partition", "offset", "timestamp", "id", "author",
                                       "created_utc", "subreddit", "url", "title", "body")
 
@@ -44,3 +52,11 @@ def first_realtime_posts(spark: SparkSession, root: str) -> DataFrame:
 
 def merged_user_posts(spark: SparkSession, root: str) -> DataFrame:
     return realtime.merged_user_posts(clean(spark, root), stream(spark, root))
+
+
+def stream_post_commenters(spark: SparkSession, root: str) -> DataFrame:
+    """Archive commenters of every post that the stream touches, with the time of
+    each one's latest comment there."""
+    posts = stream(spark, root).select("url").distinct()
+    return (clean(spark, root).join(posts, "url", "left_semi")
+            .groupBy("url", "author").agg(F.max("created_utc").alias("created_utc")))

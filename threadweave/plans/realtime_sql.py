@@ -60,3 +60,10 @@ SELECT author, "rank", url, title, created_utc FROM (
 MERGED_USER_POSTS_SQL = "WITH " + CLEAN_COMMENTS_CTE + "," + STREAM_COMMENTS_CTE + """
 SELECT DISTINCT author, url, title FROM (
   SELECT author, url, title FROM clean UNION ALL SELECT author, url, title FROM sc)"""
+
+STREAM_POST_COMMENTERS_SQL = "WITH " + CLEAN_COMMENTS_CTE + "," + STREAM_COMMENTS_CTE + """
+SELECT url, author, max(created_utc) AS created_utc FROM clean WHERE url IN (SELECT url FROM sc) GROUP BY 1, 2"""
+
+STREAM_HOT_POSTS_SQL = "WITH " + STREAM_COMMENTS_CTE + """
+SELECT hour_start, url, n_users, row_number() OVER (PARTITION BY hour_start ORDER BY n_users DESC, url) AS hot_rank
+FROM (SELECT date_trunc('hour', "timestamp") AS hour_start, url, count(DISTINCT author) AS n_users FROM sc GROUP BY 1, 2)"""

@@ -61,3 +61,10 @@ members AS (SELECT url, author, min(created_utc) AS first_utc FROM clean GROUP B
 names AS (SELECT DISTINCT user_name AS n FROM view_requests WHERE route = 'show' AND user_name IS NOT NULL)""" \
     + _EDGES + _FELLOW_PICK + """
 SELECT u AS user_name, rk AS fellow_rank, f AS other_user, url, first_utc FROM cands"""
+
+RECOMMENDATION_BACKTEST_SQL = "WITH " + CLEAN_COMMENTS_CTE + """,
+members AS (SELECT url, author, min(created_utc) AS first_utc FROM clean WHERE created_utc < 1706745600 GROUP BY 1, 2),
+names AS (SELECT DISTINCT author AS n FROM clean)""" + _EDGES + _FELLOW_PICK + """
+SELECT rk AS fellow_rank, count(*) AS n_offered, count(*) FILTER (EXISTS (
+  SELECT 1 FROM clean c WHERE c.author = u AND c.url = picks.url AND c.created_utc >= 1706745600)) AS n_taken
+FROM picks GROUP BY 1"""

@@ -2,7 +2,7 @@
 
 from threadweave.plans.batch_sql import CLEAN_COMMENTS_CTE
 from threadweave.plans.realtime_sql import (
-    REALTIME_INDEXES_SQL, STREAM_COMMENTS_CTE, STREAM_TITLE_CACHE_SQL,
+    REALTIME_INDEXES_SQL, STREAM_COMMENTS_CTE, STREAM_HOT_POSTS_SQL, STREAM_TITLE_CACHE_SQL,
 )
 
 _MEMBER_EDGES = """
@@ -28,5 +28,15 @@ SELECT strftime(make_timestamp(created_utc * 1000000), '%Y_%m') AS year_month,
        count(DISTINCT author) AS n_users
 FROM sc GROUP BY 1"""
 
-__all__ = ["REALTIME_INDEXES_SQL", "STREAM_TITLE_CACHE_SQL", "STREAM_GRAPH_UPDATE_SQL",
+# The messages are the tick files' elements instead of the topic's rows.
+TICK_GRAPH_REPLAY_SQL = "WITH " + CLEAN_COMMENTS_CTE + """,
+el AS (SELECT unnest(json_extract(line, '$[*]')) AS e FROM tick_lines
+       WHERE json_valid(line) AND json_type(line) = 'ARRAY'),
+sc AS (SELECT json_extract_string(e, '$.author') AS author, json_extract_string(e, '$.url') AS url FROM el
+       WHERE json_type(e) = 'OBJECT' AND json_type(e, '$.author') = 'VARCHAR'
+         AND json_extract_string(e, '$.author') <> '[deleted]' AND json_extract_string(e, '$.url') IS NOT NULL
+         AND regexp_full_match(trim(json_extract_string(e, '$.created_utc')), '[0-9]{1,10}')),""" + _MEMBER_EDGES + """
+SELECT user1, user2, rt_weight FROM rt WHERE rt_weight > 0"""
+
+__all__ = ["STREAM_HOT_POSTS_SQL", "TICK_GRAPH_REPLAY_SQL", "REALTIME_INDEXES_SQL", "STREAM_TITLE_CACHE_SQL", "STREAM_GRAPH_UPDATE_SQL",
            "STREAM_DISTINCT_USERS_SQL", "STREAM_MONTHLY_DISTINCT_USERS_SQL", "RT_EDGES_CTE"]

@@ -12,17 +12,6 @@ def _fields(*pairs):
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in pairs])
 
 
-# The 21 fields of a raw archive comment. ``created_utc`` is kept as text: the
-# archive writes it as a quoted number, which a numeric schema reads as null.
-RAW_COMMENT = _fields(
-    ("author", S), ("author_flair_css_class", S), ("author_flair_text", S),
-    ("body", S), ("controversiality", L), ("created_utc", S), ("distinguished", S),
-    ("downs", L), ("edited", B), ("gilded", L), ("id", S), ("link_id", S),
-    ("name", S), ("parent_id", S), ("retrieved_on", L), ("score", L),
-    ("score_hidden", B), ("subreddit", S), ("subreddit_id", S), ("ups", L),
-    ("archived", B),
-)
-
 # Column order of the comment table at rest.
 COMMENTS = _fields(
     ("id", S), ("author", S), ("created_utc", S), ("subreddit", S),
@@ -33,6 +22,10 @@ COMMENTS = _fields(
     ("distinguished", S),
 )
 
+# The 21 fields of a raw archive comment. Archives write some of them in several
+# types (``edited`` is false or a time), so all are read as text and cast later.
+RAW_COMMENT_FIELDS = tuple(COMMENTS.names)
+
 SUBMISSIONS = _fields(
     ("id", S), ("name", S), ("author", S), ("created_utc", L), ("subreddit", S),
     ("subreddit_id", S), ("title", S), ("url", S), ("domain", S),
@@ -44,7 +37,6 @@ SUBMISSIONS = _fields(
 # never turn a well-formed object into a corrupt record.
 MESSAGE_FIELDS = ("id", "author", "created_utc", "subreddit", "subreddit_id",
                   "link_id", "name", "parent_id", "body", "title", "url")
-MESSAGE_JSON = _fields(*[(name, S) for name in MESSAGE_FIELDS])
 
 # Rows of the comment topic, the same columns a Kafka source yields.
 MESSAGES = T.StructType([

@@ -51,6 +51,8 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         # Spark adds a per-application folder under the configured one.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     path = tempfile.mkdtemp(prefix="threadweave-")
     spark.sparkContext.setCheckpointDir(path)
     return path
@@ -67,14 +69,3 @@ def materialize(df):
     it, and a lost executor does not replay its lineage."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def keep(df):
-    """Cache ``df`` (memory, spilling to disk) for reuse within one job.
-
-    Cheaper than :func:`materialize` for intermediates with a short lineage:
-    no extra job and no write; blocks lost with an executor are recomputed
-    from the lineage."""
-    from pyspark import StorageLevel
-
-    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -4,16 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from threadweave.functions.columns import ARCHIVE_FILE_PATTERN, epoch_seconds, month_from_path
-from threadweave.schemas import RAW_COMMENT
-from threadweave.sources.messages import CORRUPT, is_json_object, parse_json_object
-
-_RAW_PARSE = T.StructType(RAW_COMMENT.fields + [T.StructField(CORRUPT, T.StringType(), True)])
+from threadweave.functions.columns import ARCHIVE_FILE_PATTERN, epoch_seconds, month_from_path, normalize_month
+from threadweave.schemas import COMMENTS, RAW_COMMENT_FIELDS
+from threadweave.sources.json_text import parse_object, string_or_null
 
 ARCHIVE_COLUMNS = ["path", "year_month", "id", "author", "created_utc", "subreddit",
                    "link_id", "body"]
+LOADED_SCHEMA = ", ".join(f"{c} {'bigint' if c == 'created_utc' else 'string'}" for c in ARCHIVE_COLUMNS)
 
 
 def read_archive_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -29,7 +27,7 @@ def read_archive_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_comment_lines(lines: DataFrame) -> DataFrame:
-    """Parse JSON-lines comments with the fixed 21-field schema.
+    """Parse JSON-lines comments with their 21 fields.
 
     Blank lines give no row. A line that is not a JSON object gives a row with
     ``corrupt`` true, null fields and its raw text kept in ``raw``.
@@ -37,18 +35,11 @@ def scan_comment_lines(lines: DataFrame) -> DataFrame:
     number as its digits.
     """
     nonblank = lines.where(F.trim(F.col("line")) != "")
-    parsed = nonblank.withColumn("_j", parse_json_object("line", _RAW_PARSE))
-    ok = is_json_object(F.col("_j"))
-
-    def field(name):
-        return F.when(ok, F.col("_j").getField(name))
-
+    parsed = nonblank.withColumn("_j", parse_object(F.col("line"), RAW_COMMENT_FIELDS))
+    corrupt = F.col("_j").isNull()
     return parsed.select(
-        "path", (~ok).alias("corrupt"),
-        field("id").alias("id"), field("author").alias("author"),
-        field("created_utc").alias("created_text"), field("subreddit").alias("subreddit"),
-        field("link_id").alias("link_id"), field("body").alias("body"),
-        F.when(~ok, F.col("line")).alias("raw"))
+        "path", corrupt.alias("corrupt"), "_j.id", "_j.author", F.col("_j.created_utc").alias("created_text"),
+        "_j.subreddit", "_j.link_id", "_j.body", F.when(corrupt, F.col("line")).alias("raw"))
 
 
 def archive_files_only(lines: DataFrame) -> DataFrame:
@@ -72,9 +63,8 @@ def load_archive(lines: DataFrame) -> DataFrame:
 def archive_rejections(lines: DataFrame) -> DataFrame:
     """Lines of the monthly files that cannot be loaded, with their path."""
     files = archive_files_only(lines)
-    parsed = files.withColumn("_j", parse_json_object("line", _RAW_PARSE))
-    ok = is_json_object(F.col("_j"))
-    reason = F.when(~ok, "bad_json").when(F.col("_j.id").isNull(), "no_id")
+    parsed = files.withColumn("_j", parse_object(F.col("line"), ["id"]))
+    reason = F.when(F.col("_j").isNull(), "bad_json").when(F.col("_j.id").isNull(), "no_id")
     return (parsed.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("path", "reason", "line"))
 
@@ -84,15 +74,34 @@ def write_archive(loaded: DataFrame, path: str) -> None:
     loaded.write.mode("errorifexists").partitionBy("year_month").parquet(path)
 
 
-def archive_line_reasons(lines: DataFrame) -> DataFrame:
-    """Lines of the monthly files with the first rule they fail (null when
-    the line is a usable comment): bad_json, no_author, deleted, bad_time."""
-    files = archive_files_only(lines)
-    parsed = files.withColumn("_j", parse_json_object("line", _RAW_PARSE))
-    ok = is_json_object(F.col("_j"))
-    author = F.col("_j.author")
-    reason = (F.when(~ok, "bad_json")
+def _with_reasons(lines: DataFrame) -> DataFrame:
+    """Lines with their fields in ``_j``, the author if it is a string, and the
+    first rule that a line fails."""
+    parsed = lines.withColumn("_j", parse_object(F.col("line"), RAW_COMMENT_FIELDS, typed=("author",)))
+    author = string_or_null(F.col("_j.author"))
+    reason = (F.when(F.col("_j").isNull(), "bad_json")
               .when(author.isNull(), "no_author")
               .when(author == "[deleted]", "deleted")
               .when(epoch_seconds(F.col("_j.created_utc")).isNull(), "bad_time"))
-    return parsed.select("path", "line", reason.alias("reason"))
+    return parsed.withColumns({"author": author, "reason": reason})
+
+
+def archive_line_reasons(lines: DataFrame) -> DataFrame:
+    """Lines of the monthly files with the first rule they fail (null when
+    the line is a usable comment): bad_json, no_author, deleted, bad_time."""
+    return _with_reasons(archive_files_only(lines)).select("path", "line", "reason")
+
+
+def archive_comments(lines: DataFrame, from_month: str) -> tuple[DataFrame, DataFrame]:
+    """Comments of the monthly files from ``from_month`` ('YYYY_MM') on, with the
+    columns of the comment table, and the lines set aside with path and reason.
+
+    Values that do not fit a column's type become null and reject nothing; a line
+    without an id is set aside as ``no_id``."""
+    months = archive_files_only(lines).where(month_from_path("path") >= F.lit(normalize_month(from_month)))
+    read = _with_reasons(months).withColumn(
+        "reason", F.coalesce("reason", F.when(F.col("_j.id").isNull(), "no_id")))
+    fields = [(F.col("author") if f.name == "author" else F.col("_j").getField(f.name).try_cast(f.dataType)).alias(f.name)
+              for f in COMMENTS]
+    return (read.where(F.col("reason").isNull()).select(*fields),
+            read.where(F.col("reason").isNotNull()).select("path", "reason", "line"))

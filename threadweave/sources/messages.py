@@ -1,8 +1,8 @@
 """Decode comment messages from the topic (a Kafka source or a table with the
 same ``topic, partition, offset, timestamp, key, value`` columns).
 
-A message is a stream comment when its value is a JSON object whose author is
-known and not '[deleted]', whose url is present, and whose ``created_utc``
+A message is a stream comment when its value is a JSON object whose author is a
+string and not '[deleted]', whose url is present, and whose ``created_utc``
 (quoted or bare) is 1-10 digits of epoch seconds. Every other message is set
 aside with the first failing reason, never dropped silently.
 """
@@ -11,34 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from threadweave.functions.columns import epoch_seconds
-from threadweave.schemas import MESSAGE_FIELDS, MESSAGE_JSON
+from threadweave.schemas import MESSAGE_FIELDS
 from threadweave.sources.comments import DELETED
+from threadweave.sources.json_text import parse_object, string_or_null
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
-CORRUPT = "_corrupt_record"
-
-_PARSE_SCHEMA = T.StructType(MESSAGE_JSON.fields + [T.StructField(CORRUPT, T.StringType(), True)])
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT}
 
 STREAM_COMMENT_COLUMNS = ["topic", "partition", "offset", "timestamp", "id", "author",
                           "created_utc", "subreddit", "url", "title", "body"]
 
 
-def parse_json_object(text, schema: T.StructType = _PARSE_SCHEMA):
-    """``from_json`` in permissive mode with a corrupt-record column."""
-    return F.from_json(text, schema, _PARSE_OPTIONS)
-
-
-def is_json_object(parsed) -> F.Column:
-    """True when a permissive parse produced an object (not an array, a
-    scalar, truncated text or nothing)."""
-    return parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
-
-
 def decode_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Every message, decoded, with ``reason`` null for stream comments.
 
@@ -48,9 +33,10 @@ def decode_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     if dedupe:
         messages = messages.dropDuplicates(MESSAGE_KEY)
     text = F.col("value").cast("string")
-    parsed = messages.withColumn("_j", parse_json_object(text))
-    ok = is_json_object(F.col("_j"))
-    fields = [F.when(ok, F.col("_j").getField(f)).alias(f) for f in MESSAGE_FIELDS]
+    parsed = messages.withColumn("_j", parse_object(text, MESSAGE_FIELDS, typed=("author",)))
+    ok = F.col("_j").isNotNull()
+    fields = [(string_or_null(F.col("_j.author")) if f == "author" else F.col("_j").getField(f)).alias(f)
+              for f in MESSAGE_FIELDS]
     decoded = parsed.select("topic", "partition", "offset", "timestamp",
                             text.alias("raw"), ok.alias("_ok"), *fields)
     created = epoch_seconds("created_utc")
@@ -92,6 +78,17 @@ def encode_messages(comments: DataFrame) -> DataFrame:
     return comments.select("id", F.to_json(payload, {"ignoreNullFields": "false"}).alias("value"))
 
 
+def capture_messages(encoded: DataFrame, path: str, topic: str = "comments") -> None:
+    """Store encoded messages as a captured topic at ``path``: Parquet rows like
+    those of a Kafka source, which the streaming jobs read without a broker. Each
+    file is one topic partition."""
+    rows = encoded.select(
+        F.lit(topic).alias("topic"), F.spark_partition_id().alias("partition"),
+        F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("timestamp"),
+        F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+    rows.write.mode("errorifexists").parquet(path)
+
+
 def write_messages(encoded: DataFrame, path: str | None = None,
                    kafka_options: dict | None = None, topic: str | None = None) -> None:
     """Publish encoded messages to a Kafka topic, or to text files at ``path``

@@ -17,15 +17,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if name in TABLES:
         reader = reader.schema(TABLES[name])
     return reader.parquet(table_path(root, name))
-
-
-class Tables:
-    """Lazy accessors for the tables of one data folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.root, name)

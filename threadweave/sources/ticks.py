@@ -4,22 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from threadweave.sources.messages import is_json_object, parse_json_object
+from threadweave.sources.json_text import parse_array, parse_object
 
 TICK_FIELDS = ["id", "author", "created_utc", "subreddit", "url", "title"]
 TICK_COLUMNS = ["line_no", "pos"] + TICK_FIELDS
 
-_ELEMENTS = T.ArrayType(T.StringType())
-
 
 def tick_elements(lines: DataFrame) -> DataFrame:
-    """One row per array element of every line that is a JSON array:
-    ``line_no, pos, element`` (element as JSON text). Lines that are not arrays
+    """One row per array element of every line that is a JSON array: ``line_no,
+    pos, is_object, element`` (element as JSON text). Lines that are not arrays
     give nothing here; see :func:`tick_rejections`."""
-    arrays = lines.select("line_no", F.from_json("line", _ELEMENTS).alias("_a"))
-    return arrays.select("line_no", F.posexplode("_a").alias("pos", "element"))
+    arrays = lines.select("line_no", F.posexplode(parse_array(F.col("line"))).alias("pos", "_e"))
+    return arrays.select("line_no", "pos", "_e.is_object", "_e.element")
 
 
 def tick_comments(lines: DataFrame, max_per_line: int | None = None) -> DataFrame:
@@ -29,13 +26,13 @@ def tick_comments(lines: DataFrame, max_per_line: int | None = None) -> DataFram
     elements = tick_elements(lines)
     if max_per_line is not None:
         elements = elements.where(F.col("pos") < F.lit(max_per_line))
-    parsed = elements.withColumn("_j", parse_json_object("element"))
-    return (parsed.where(is_json_object(F.col("_j")))
+    parsed = elements.where("is_object").withColumn("_j", parse_object(F.col("element"), TICK_FIELDS))
+    return (parsed
             .select("line_no", F.col("pos").cast("bigint").alias("pos"),
                     *[F.col("_j").getField(f).alias(f) for f in TICK_FIELDS]))
 
 
 def tick_rejections(lines: DataFrame) -> DataFrame:
     """Lines that do not parse as a JSON array, set aside with their number."""
-    return (lines.where(F.from_json("line", _ELEMENTS).isNull())
+    return (lines.where(parse_array(F.col("line")).isNull())
             .select("line_no", F.lit("bad_json").alias("reason"), "line"))
