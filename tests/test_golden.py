@@ -57,12 +57,13 @@ def test_cold_start(spark, history):
     assert rows_of(graph.cold_start_users(names, graph.memberships(history)), "user_name") == [("eve",)]
 
 
-def test_ego_graph_of_dan(spark, sym):
+def test_ego_graph_of_dan(spark, history):
+    members = graph.memberships(history)
     centers = spark.createDataFrame([("dan",)], "center string")
-    nodes = ego.ego_nodes(sym, centers)
+    nodes = ego.ego_nodes(members, centers)
     assert rows_of(nodes, "name", "depth", "node_index") == [
         ("ann", 2, 2), ("bob", 1, 1), ("cat", 2, 3), ("dan", 0, 0)]
-    links = ego.ego_links(sym, centers)
+    links = ego.ego_links(members, centers)
     assert rows_of(links, "user1", "user2", "weight") == [
         ("ann", "bob", 2), ("bob", "cat", 1), ("bob", "dan", 1)]
 
