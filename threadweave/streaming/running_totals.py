@@ -1,7 +1,6 @@
 """Running totals of activity-mode edges as streaming state.
 
-The per-micro-batch edge deltas are appended to a delta log (one partition
-per slice). A second streaming query reads the log as it grows and keeps a
+The edge deltas are appended to a delta log, partitioned by slice. A second streaming query reads the log as it grows and keeps a
 keyed running sum per pair in its state store, never expired; each trigger
 publishes the pairs whose totals changed, keyed by trigger id. The current
 total of a pair is its entry from the latest trigger, so totals replace and
@@ -24,15 +23,17 @@ DELTA_LOG_SCHEMA = T.StructType([
 
 
 def append_deltas(deltas: DataFrame, log_dir: str) -> None:
-    """Append (slice_id, user1, user2, weight) deltas to the log, one file
-    per slice so a trigger reading one file takes one whole slice."""
-    (deltas.repartition("slice_id").select("user1", "user2", F.col("weight").cast("bigint"), F.col("slice_id").cast("bigint"))
-     .write.mode("append").partitionBy("slice_id").parquet(log_dir))
+    """Append (slice_id, user1, user2, weight) deltas to the log. A small slice is
+    one file; Spark spreads a large one over several tasks and files."""
+    (deltas.select("user1", "user2", F.col("weight").cast("bigint"), F.col("slice_id").cast("bigint"))
+     .hint("rebalance", F.col("slice_id")).write.mode("append").partitionBy("slice_id").parquet(log_dir))
 
 
 def start_running_totals(spark: SparkSession, log_dir: str, run_dir: str,
-                         available_now: bool = False, max_files_per_trigger: int = 1,
+                         available_now: bool = False, max_files_per_trigger: int = 1000,
                          processing_time: str = "10 seconds") -> StreamingQuery:
+    """Keep the sums in ``run_dir/totals``. They do not depend on how many files a
+    trigger takes."""
     deltas = (spark.readStream.schema(DELTA_LOG_SCHEMA)
               .option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(log_dir))
     totals = deltas.groupBy("user1", "user2").agg(F.sum("weight").cast("bigint").alias("total"))
