@@ -9,7 +9,7 @@ import pytest
 from threadweave.llm.chat import format_conversations
 from threadweave.llm.decontamination import Windows, find_contamination, remove_contaminated, search_shard
 from threadweave.llm.language_id import identify_language, learn_languages
-from threadweave.llm.licenses import scan_licences
+from threadweave.llm.licenses import RULES, SENTENCES, default_rules, scan_licences
 from threadweave.llm.sharding import assign_shards, write_shards
 from threadweave.llm.url_filter import build_cascade, judge_urls
 
@@ -91,6 +91,16 @@ def test_licences_in_wrapped_and_short_notices(spark):
     assert found == {1: (["MIT"], 2), 2: (["Apache-2.0", "CC-BY-NC-4.0"], 2), 3: ([], 0), 4: ([], 0), 5: ([], 0), 6: (["MIT"], 1)}
 
 
+def test_longer_rules_come_first():
+    bsd = " ".join(SENTENCES[name] for name in ("bsd-grant", "bsd-source", "bsd-binary"))
+    names = lambda text: [name for name, _ in default_rules().scan(text)]
+    assert names(bsd) == ["BSD-2-Clause"]
+    assert names(bsd.replace("Redistributions", "\n * Redistributions") + "\n * " + SENTENCES["bsd-names"]) == ["BSD-3-Clause"]
+    assert names("# SPDX-License-Identifier: GPL-3.0-or-later\nimport os\n// SPDX-License-Identifier: MIT") == ["GPL-3.0-or-later", "MIT"]
+    for licence, rule in RULES:  # each rule finds its own licence
+        assert names("Intro.\n" + "\n".join(SENTENCES[name] for name in rule) + "\nEnd.") == [licence]
+
+
 def test_cascade_is_exact_for_its_universe(spark):
     universe = spark.range(20_000).selectExpr("concat('k', id) AS key")
     cascade = build_cascade(universe, universe.where("substr(key, 2) % 7 = 0").union(spark.sql("SELECT 'absent'")))

@@ -14,6 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Licences whose short identifier may stand in a source file's head.
+SHORT_NAMES = ["MIT", "Apache-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later",
+               "LGPL-2.1-or-later", "AGPL-3.0-or-later", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0",
+               "Unlicense", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0"]
+
 # Sentences of public licences and of usual notices, by identifier.
 SENTENCES = {
     "mit-title": "The MIT License",
@@ -36,7 +41,6 @@ SENTENCES = {
     "gpl-3-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
                    "published by the Free Software Foundation, either version 3 of the License, or (at your option) "
                    "any later version.",
-    "gpl-free-2": "This program is free software;",
     "gpl-2-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
                    "published by the Free Software Foundation; either version 2 of the License, or (at your option) "
                    "any later version.",
@@ -47,10 +51,25 @@ SENTENCES = {
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
                   "and the following disclaimer in the documentation and/or other materials provided with the "
                   "distribution.",
+    "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
+                 "or promote products derived from this software without specific prior written permission.",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+                 "is hereby granted, provided that the above copyright notice and this permission notice appear in all "
+                 "copies.",
+    "mpl-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "lgpl-free": "This library is free software;",
+    "lgpl-terms": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+                  "published by the Free Software Foundation; either version 2.1 of the License, or (at your option) "
+                  "any later version.",
+    "agpl-terms": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+                  "published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+                  "any later version.",
+    "unlicense": "This is free and unencumbered software released into the public domain.",
     "cc-by-nc-notice": "Licensed under CC BY-NC 4.0.",
     "cc-by-sa-notice": "Licensed under CC BY-SA 4.0.",
     "cc-by-notice": "Licensed under CC BY 4.0.",
     "cc-by-work": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    **{f"short-{name}": f"SPDX-License-Identifier: {name}" for name in SHORT_NAMES},
 }
 
 # Licence rules in the order in which they are tried at each sentence.
@@ -65,13 +84,20 @@ RULES = [
     ("Apache-2.0", ["apache-named-notice"]),
     ("Apache-2.0", ["apache-notice"]),
     ("GPL-3.0-or-later", ["gpl-free", "gpl-3-terms"]),
-    ("GPL-2.0-or-later", ["gpl-free-2", "gpl-2-terms"]),
+    ("GPL-2.0-or-later", ["gpl-free", "gpl-2-terms"]),
     ("GPL-3.0", ["gpl-3-work"]),
+    ("AGPL-3.0-or-later", ["gpl-free", "agpl-terms"]),
+    ("LGPL-2.1-or-later", ["lgpl-free", "lgpl-terms"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
+    ("ISC", ["isc-grant"]),
+    ("MPL-2.0", ["mpl-notice"]),
+    ("Unlicense", ["unlicense"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-notice"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
     ("CC-BY-4.0", ["cc-by-notice"]),
     ("CC-BY-4.0", ["cc-by-work"]),
+    *((name, [f"short-{name}"]) for name in SHORT_NAMES),
 ]
 
 _BREAK = re.compile(r"\n|(?<=[.!?:;])\s")
@@ -83,14 +109,17 @@ def _words(text: str) -> tuple[str, ...]:
 
 
 class LicenceRules:
-    """Known sentences and the rules over their identifiers."""
+    """Known sentences and the rules over their identifiers.
+
+    Case, punctuation and white space do not tell sentences apart, so each sequence
+    of words has one identifier; a second one is refused."""
 
     def __init__(self, sentences: dict[str, str], rules: list[tuple[str, list[str]]]):
         self.rules = rules
-        self.known: dict[tuple[str, ...], list[str]] = {}
+        self.known: dict[tuple[str, ...], str] = {}
         for name, sentence in sentences.items():
-            pieces = [_words(piece) for piece in _BREAK.split(sentence)]
-            self.known.setdefault(sum(pieces, ()), []).append(name)
+            if self.known.setdefault(_words(sentence), name) != name:
+                raise ValueError(f"{name} and {self.known[_words(sentence)]} are the same sentence")
         self.openings = {words[:n] for words in self.known for n in range(1, len(words) + 1)}
         self.first = {words[0] for words in self.known}
 
@@ -111,7 +140,7 @@ class LicenceRules:
                     if joined in self.known:
                         match = end, self.known[joined]
             if match:
-                found += [(at, name) for name in match[1]]
+                found.append((at, match[1]))
                 at = match[0]
             else:
                 at += 1
