@@ -3,9 +3,12 @@ held-out posts above random ones."""
 
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.builders import comments
 from tests.conftest import data_root
-from threadweave.operators import affinity, counts, graph
+from threadweave.operators import affinity, counts, graph, recommend
 from threadweave.plans import counts as count_jobs
 
 
@@ -49,3 +52,23 @@ def test_affinity_ranks_held_out_posts_above_random(spark):
                if scores.get((u, good)) is not None and scores.get((u, bad)) is not None
                and scores[(u, good)] > scores[(u, bad)])
     assert wins >= 0.8 * len(held)
+
+
+@pytest.mark.parametrize("block_rows", [1024, 5])
+def test_best_posts_equal_a_full_ranking(spark, block_rows):
+    rnd = random.Random(8)
+    rows = [(f"u{rnd.randint(0, 20)}", f"p{rnd.randint(0, 30)}", i) for i in range(150)]
+    rows += [("prolific", f"p{i}", i) for i in range(40)]
+    members = graph.memberships(comments(spark, rows)).cache()
+    model = affinity.fit_affinity(members, rank=4, max_iter=3)
+    fellows = graph.top_neighbors(graph.symmetrize(graph.co_comment_edges(members)), 3).cache()
+    pairs = recommend.unseen_candidates(fellows, members).select(F.col("user").alias("author"), "url").distinct()
+    want = {}
+    for r in model.score(pairs).collect():
+        want.setdefault(r.author, []).append(round(r.score, 5))
+    found = {}
+    for r in affinity.best_unseen(model, fellows, members, 6, block_rows).orderBy("author", "rank").collect():
+        found.setdefault(r.author, []).append(round(r.score, 5))
+    assert found.keys() == want.keys()
+    for author, scores in found.items():
+        assert scores == pytest.approx(sorted(want[author], reverse=True)[:6], abs=1e-4)

@@ -50,8 +50,7 @@ def test_thread_with_thousands_of_commenters(spark):
 
 def test_two_hop_with_a_hub_equals_plain(spark):
     members = _random_members(spark, seed=11)
-    sym = graph.symmetrize(graph.co_comment_edges(members))
     centers = spark.createDataFrame([(f"u{i}",) for i in range(0, 60, 7)], "center string")
-    small = rows_of(ego.two_hop(sym, centers, block_rows=4), "center", "hop1", "hop2", "weight")
-    plain = rows_of(ego.two_hop(sym, centers, block_rows=None), "center", "hop1", "hop2", "weight")
+    small = rows_of(ego.two_hop(members, centers, block_rows=4), "center", "hop1", "hop2", "weight")
+    plain = rows_of(ego.two_hop(members, centers, block_rows=None), "center", "hop1", "hop2", "weight")
     assert small == plain and len(plain) > 0

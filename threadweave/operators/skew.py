@@ -51,16 +51,14 @@ def join_partitions(spark, expected_rows: float, rows_per_task: int = ROWS_PER_T
     return int(max(parallelism, math.ceil(expected_rows / rows_per_task)))
 
 
-def spread_join(left: DataFrame, right: DataFrame, on: list[str],
-                left_spread: list[str], right_spread: list[str],
-                block_rows: int | None = DEFAULT_BLOCK_ROWS,
-                max_broadcast_keys: int = MAX_BROADCAST_HOT_KEYS) -> DataFrame:
-    """Inner equi-join of ``left`` and ``right`` on ``on`` with hot keys split.
+def spread_blocks(left: DataFrame, right: DataFrame, on: list[str],
+                  left_spread: list[str], right_spread: list[str], block_rows: int = DEFAULT_BLOCK_ROWS,
+                  max_broadcast_keys: int = MAX_BROADCAST_HOT_KEYS) -> tuple[DataFrame, DataFrame, int]:
+    """Both sides with the block columns ``_i`` and ``_j``, and the number of
+    partitions for their join. Two rows that match on ``on`` meet in one block.
 
     ``left_spread`` / ``right_spread`` name the columns whose hash places a row
     in its block (use columns that vary within a key, such as the user).
-    Non-key column names of the two sides must differ. ``block_rows=None``
-    gives the plain join.
 
     Per-key row counts of both sides are computed first (one aggregate job).
     They give the exact number of output rows, which sets the number of join
@@ -71,8 +69,6 @@ def spread_join(left: DataFrame, right: DataFrame, on: list[str],
     without a shuffle, more are joined by a shuffle that adaptive execution
     splits where a key is large on input.
     """
-    if block_rows is None:
-        return left.join(right, on)
     spark = left.sparkSession
     sizes = key_sizes(left, right, on).persist()
     stats = sizes.agg(
@@ -80,7 +76,6 @@ def spread_join(left: DataFrame, right: DataFrame, on: list[str],
         F.count(F.when((F.col("_ln") > block_rows) | (F.col("_rn") > block_rows), 1)).alias("hot"),
     ).first()
     parts = join_partitions(spark, stats["out"] or 0.0)
-    keys = on + ["_i", "_j"]
     if not stats["hot"]:
         lhs = left.withColumn("_i", F.lit(0)).withColumn("_j", F.lit(0))
         rhs = right.withColumn("_i", F.lit(0)).withColumn("_j", F.lit(0))
@@ -102,5 +97,18 @@ def spread_join(left: DataFrame, right: DataFrame, on: list[str],
                .withColumn("_i", F.explode(F.sequence(F.lit(0), lb - 1)))
                .drop("_lb", "_rb"))
     sizes.unpersist()
+    return lhs, rhs, parts
+
+
+def spread_join(left: DataFrame, right: DataFrame, on: list[str],
+                left_spread: list[str], right_spread: list[str],
+                block_rows: int | None = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Inner equi-join of ``left`` and ``right`` on ``on`` with hot keys split as
+    :func:`spread_blocks` does. Non-key column names of the two sides must differ.
+    ``block_rows=None`` gives the plain join."""
+    if block_rows is None:
+        return left.join(right, on)
+    lhs, rhs, parts = spread_blocks(left, right, on, left_spread, right_spread, block_rows)
+    keys = [*on, "_i", "_j"]
     return (lhs.repartition(parts, *keys).join(rhs.repartition(parts, *keys), keys)
             .drop("_i", "_j"))
