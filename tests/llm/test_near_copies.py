@@ -80,6 +80,17 @@ def test_groups_of_odd_rows(spark):
     assert near_duplicates(docs.limit(0)).count() == keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_each_group_keeps_one_row_when_ids_are_missing_or_repeat(spark):
+    texts = ["first text of its own kind", "nothing like the other one at all", "yet another line about some birds"]
+    rows = [(None, texts[0], "a"), (None, texts[1], "a"), (None, texts[1], "a"), (2, texts[2], "a"), (2, "a fourth and last set of words", "a"),
+            (1, "a fourth and last set of words", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string")
+    kept = keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted((str(r.doc_id), r.text) for r in kept.collect()) == [
+        ("1", "a fourth and last set of words"), ("2", texts[2]), ("None", texts[0]), ("None", texts[1])]
+
+
 @pytest.mark.parametrize("block_rows", [4096, 30])
 def test_vectors_have_all_links(spark, block_rows):
     rng = np.random.default_rng(block_rows)

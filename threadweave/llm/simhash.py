@@ -163,6 +163,21 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 4, block_rows: int = 16
     return in_blocks(rows, "bucket", "print", block_rows).mapInArrow(compare, "a bigint, b bigint")
 
 
+def _groups(docs: DataFrame, words: int, max_bits: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """The fingerprint of each row, as columns ``id`` and ``print``, and for each
+    fingerprint its ``group`` and the group's ``first`` row: the one with the
+    smallest id, then the smallest hash of the text."""
+    marked = materialize(docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"),
+                                     simhash(F.col(text_col), words).alias("print")))
+    smallest = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text"))
+    prints = materialize(marked.groupBy("print").agg(smallest.alias("first")))
+    linked = connected_components(link_fingerprints(prints.select("print"), max_bits))
+    named = (prints.join(linked, prints["print"] == linked["node"], "left")
+             .select("print", "first", F.coalesce("component", "print").alias("group")))
+    firsts = named.groupBy("group").agg(F.min("first").alias("first"))
+    return marked.select("id", "print"), named.select("print", "group").join(firsts, "group")
+
+
 def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, fingerprint, component_id), one row for each row of ``docs``.
@@ -171,25 +186,20 @@ def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4,
     that differ in at most ``max_bits`` bits; rows without an id keep their
     component, which is null if no row in it has one. Texts without words have
     the fingerprint zero and are linked like any others."""
-    marked = materialize(docs.select(id_col, simhash(F.col(text_col), words).alias("_print")))
-    prints = materialize(marked.groupBy("_print").agg(F.min(id_col).alias("_first")))
-    groups = connected_components(link_fingerprints(prints.select("_print"), max_bits))
-    named = (prints.join(groups, prints["_print"] == groups["node"], "left")
-             .select("_print", "_first", F.coalesce("component", "_print").alias("_group")))
-    smallest = named.groupBy("_group").agg(F.min("_first").alias("component_id"))
-    named = named.join(smallest, "_group").select("_print", "component_id")
-    return (marked.join(named, "_print")
-            .select(id_col, F.lpad(F.lower(F.hex("_print")), 16, "0").alias("fingerprint"), "component_id"))
+    marked, groups = _groups(docs, words, max_bits, id_col, text_col)
+    return (marked.join(groups, "print")
+            .select(F.col("id").alias(id_col), F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"),
+                    F.col("first.id").alias("component_id")))
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 4, max_bits: int = 4,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose id is the smallest of
-    its group of near duplicates.
-
-    One row stays of several with the same id in one group. Rows without an id
-    stay only where nothing in their group has one, and then one of them."""
-    groups = near_duplicates(docs, words, max_bits, id_col, text_col)
-    kept = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_kept")).distinct()
-    return (docs.join(kept, docs[id_col].eqNullSafe(kept["_kept"]), "left_semi")
-            .dropDuplicates([id_col]))
+    """One row, with all its columns, of each group of near duplicates in ``docs``.
+
+    It is the row with the smallest id; one without an id only stays where no row
+    of its group has one. Ids may repeat: the text decides which row is meant."""
+    _, groups = _groups(docs, words, max_bits, id_col, text_col)
+    kept = groups.select("first.id", "first.text").distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    return (rows.join(kept, rows["id"].eqNullSafe(kept["id"]) & (rows["text"] == kept["text"]), "left_semi")
+            .dropDuplicates(["id", "text"]).select("row.*"))
