@@ -128,7 +128,7 @@ def test_snapshots_of_conversations_collapse(spark, segment):
     # Made-up turns: conversation 1 begins 2, 4 equals 2, 3 differs in its last turn.
     talk = [(0, "user", "hi"), (1, "assistant", "hello"), (2, "user", "more"), (3, "assistant", None), (4, None, "end")]
     logs = {1: talk[:3], 2: talk, 4: talk, 3: [*talk[:4], (4, "user", "other")], 5: talk[:1], 6: [(None, "user", "hi")],
-            7: [talk[0], talk[0]]}
+            7: [talk[0], talk[0]], None: [(0, "user", "nobody's"), (1, "user", "turns")]}
     rows = [(conv, *turn, "x") for conv, turns in logs.items() for turn in turns]
     found = format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, segment string"), segment)
     texts = {}

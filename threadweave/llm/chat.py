@@ -18,7 +18,7 @@ TURNS_PER_SEGMENT = 256
 
 
 def _turns(rows: DataFrame, turns_per_segment: int) -> DataFrame:
-    return rows.select(
+    return rows.where(F.col("conv_id").isNotNull()).select(
         "conv_id", F.coalesce(F.floor(F.col("turn") / turns_per_segment), F.lit(-1)).alias("segment"),
         "turn", F.xxhash64("role", "text").alias("h1"), F.xxhash64(F.lit(1), "text", "role").alias("h2"), "role", "text")
 
@@ -31,7 +31,7 @@ def maximal_conversations(rows: DataFrame, turns_per_segment: int = TURNS_PER_SE
     another if all its turns are there with the same numbers, roles and texts and
     the other only goes on. Of equal conversations the smallest id stays. Rows
     without a turn number come first; rows that repeat a number are ordered by
-    their content."""
+    their content. Rows without a conversation id belong to none and are left out."""
     order = Window.partitionBy("conv_id", "segment").orderBy("turn", "h1", "h2")
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
     turns = (_turns(rows, turns_per_segment).drop("role", "text").withColumn("place", F.row_number().over(order))

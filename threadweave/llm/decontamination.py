@@ -53,26 +53,23 @@ def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Windows:
-    """Every window of the benchmark items, as word hashes.
+    """Every window of the benchmark items, as places in one array of word hashes.
 
-    An item with fewer words than a window is one window by itself."""
+    An item with fewer words than a window is one window by itself. Zeros, which no
+    word has, part the items."""
 
     def __init__(self, items: list[tuple[str | None, str | None]], size: int):
         self.size = size
-        self.names, rows, lengths, owner, places = [], [], [], [], []
-        place = 0
-        for name, text in items:
-            hashes, _ = word_hashes((text or "").encode())
-            for start in range(max(1, len(hashes) - size + 1) if len(hashes) else 0):
-                window = hashes[start:start + size]
-                rows.append(np.pad(window, (0, size - len(window))))
-                lengths.append(len(window))
-                owner.append(len(self.names))
-                places.append(place + start)
-            self.names.append(name)
-            place += len(hashes) + size
-        self.hashes = np.array(rows, dtype=np.uint64).reshape(-1, size)
-        self.lengths, self.owner, self.places = (np.array(x, dtype=np.int64) for x in (lengths, owner, places))
+        self.names = [name for name, _ in items]
+        hashes = [word_hashes((text or "").encode())[0] for _, text in items]
+        gap = np.zeros(size, dtype=np.uint64)
+        self.words = np.concatenate([gap, *(part for words in hashes for part in (words, gap))])
+        n_words = np.array([len(words) for words in hashes], dtype=np.int64)
+        starts = size + np.cumsum(n_words + size) - n_words - size
+        count = np.where(n_words > 0, np.maximum(1, n_words - size + 1), 0)
+        self.owner = np.repeat(np.arange(len(items), dtype=np.int32), count)
+        self.places = np.arange(count.sum()) + np.repeat(starts - np.cumsum(count) + count, count)
+        self.lengths = np.minimum(n_words, size).astype(np.int32)[self.owner]
 
 
 def suffix_array(words: np.ndarray, depth: int) -> np.ndarray:
@@ -119,7 +116,7 @@ def search_shard(texts: list[bytes], windows: Windows) -> list[tuple]:
     borders = np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in texts)]))
     n_words = np.diff(borders)
     result = [(int(n), 0, [], 0, None) for n in n_words]
-    if not len(hashes) or not len(windows.hashes):
+    if not len(hashes) or not len(windows.places):
         return result
     # A mark of rank zero ends each text, so that no match runs into the next.
     document = np.repeat(np.arange(len(texts)), n_words + 1)
@@ -131,12 +128,14 @@ def search_shard(texts: list[bytes], windows: Windows) -> list[tuple]:
     words[:len(document)][is_word] = ranks + 1
     order = suffix_array(words[:len(document)], windows.size)
 
-    at = np.minimum(np.searchsorted(known, windows.hashes), len(known) - 1)
-    used = np.arange(windows.size) < windows.lengths[:, None]
-    asked = np.flatnonzero(((known[at] == windows.hashes) | ~used).all(axis=1))
+    # Only windows whose words all occur in the shard are searched.
+    at = np.minimum(np.searchsorted(known, windows.words), len(known) - 1)
+    missing = np.concatenate(([0], np.cumsum(known[at] != windows.words)))
+    asked = np.flatnonzero(missing[windows.places + windows.lengths] == missing[windows.places])
     if not len(asked):
         return result
-    queries, lengths = at[asked] + 1, windows.lengths[asked]
+    queries = at[windows.places[asked][:, None] + np.arange(windows.size)] + 1
+    lengths = windows.lengths[asked]
     low = _bound(words, order, queries, lengths, after=False)
     count = _bound(words, order, queries, lengths, after=True) - low
     if not count.any():

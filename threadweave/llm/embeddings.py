@@ -48,7 +48,8 @@ def near_vectors(rows: DataFrame, min_cosine: float = 0.98, signs: int = SIGNS,
     ``component_id`` is the smallest id that can be reached, and ``kept`` marks
     the row that has it. Rows with a null group or vector, with a null, infinite
     or undefined component, or with a vector of zeros are linked with nothing;
-    neither are vectors of different lengths."""
+    neither are vectors of different lengths. Rows may repeat, but an id must not
+    have several vectors."""
     vector = F.col(vector_col)
     good = (F.col(group_col).isNotNull() & vector.isNotNull() & F.exists(vector, lambda x: x != 0)
             & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))))
