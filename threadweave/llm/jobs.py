@@ -19,6 +19,7 @@ from threadweave.llm.language_id import identify_language, learn_languages
 from threadweave.llm.licenses import scan_licences
 from threadweave.llm.sharding import assign_shards
 from threadweave.llm.simhash import near_duplicates
+from threadweave.llm.substrings import remove_repeats
 from threadweave.llm.token_counts import count_tokens
 from threadweave.llm.url_filter import judge_urls, url_host
 from threadweave.sources.tables import read_table
@@ -95,3 +96,11 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     placed = assign_shards(read_table(spark, root, "documents"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 50 words or more that an
+    earlier document has."""
+    left = remove_repeats(read_table(spark, root, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"),
+                       F.size("repeats").alias("n_repeats"))
