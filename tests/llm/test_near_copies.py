@@ -111,3 +111,24 @@ def test_vectors_have_all_links(spark, block_rows):
     found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors(table, block_rows=block_rows).collect()}
     assert found == {i: (count[i], group[i], group[i] == i) for i in group}
     assert near_vectors(table.limit(0)).count() == 0
+
+
+def test_vectors_without_an_id_and_with_a_shared_one(spark):
+    big = (1 << 60) + 1  # not a number that floating point can hold
+    rows = [(None, [1.0, 0.0], 1, "x"), (big, [1.0, 0.01], 1, "x"), (7, [0.0, 1.0], 1, "x"), (7, [1.0, 0.02], 1, "x"),
+            (None, [-1.0, 0.0], 1, "x"), (None, [-1.0, 0.0], 1, "x"), (None, None, 1, "x"), (3, [0.0, 1.0], 2, "x")]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int, component_id string")
+    found = sorted(((str(r.vec_id), r.n_links, str(r.component_id), r.kept) for r in near_vectors(table).collect()))
+    assert found == sorted([("None", 2, "7", False), (str(big), 2, "7", False), ("7", 0, "7", True), ("7", 2, "7", True),
+                            ("None", 1, "None", False), ("None", 1, "None", False), ("None", 0, "None", False), ("3", 0, "3", True)])
+
+
+def test_very_large_groups(spark):
+    """Copies and near copies that hold most of all rows."""
+    words = " ".join(f"word{i}" for i in range(300))
+    rows = [(i, words if i % 2 else f"{words} end{i}") for i in range(10, 4000)] + [(i, f"other text number {i} here") for i in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(16)
+    found = near_duplicates(docs).collect()
+    assert len(found) == 4000 and sum(r.component_id == 10 for r in found) == 3990
+    vectors = spark.createDataFrame([(i, [1.0, (i % 1500) / 1e6], 1) for i in range(3000)], "vec_id long, embedding array<double>, label int")
+    assert {(r.n_links, r.component_id) for r in near_vectors(vectors).collect()} == {(2999, 0)}

@@ -58,10 +58,24 @@ def maximal_conversations(rows: DataFrame, turns_per_segment: int = TURNS_PER_SE
     return whole.join(beginnings, ["n_turns", "f1", "f2"], "left_anti").select("conv_id", "n_turns")
 
 
+def escape_marks(text: Column) -> Column:
+    """``text`` with a backslash in everything that reads like a role mark, so that no
+    text can begin or end a turn. Marks that have backslashes already get one more."""
+    return F.regexp_replace(text, r"<(\\*\|im_(?:start|end)\|>)", r"<\\$1")
+
+
+def restore_marks(text: Column) -> Column:
+    """The text that :func:`escape_marks` was given."""
+    return F.regexp_replace(text, r"<\\(\\*\|im_(?:start|end)\|>)", r"<$1")
+
+
 def render_turn(role: Column, text: Column) -> Column:
-    """One turn with its role marks; a null role is ``unknown``, a null text empty."""
-    return F.concat(F.lit("<|im_start|>"), F.coalesce(role, F.lit("unknown")), F.lit("\n"),
-                    F.coalesce(text, F.lit("")), F.lit("<|im_end|>\n"))
+    """One turn with its role marks; a null role is ``unknown``, a null text empty.
+
+    Marks inside a role or a text are escaped. A role is one line: line breaks in it
+    become spaces."""
+    return F.concat(F.lit("<|im_start|>"), escape_marks(F.regexp_replace(F.coalesce(role, F.lit("unknown")), r"[\r\n]+", " ")),
+                    F.lit("\n"), escape_marks(F.coalesce(text, F.lit(""))), F.lit("<|im_end|>\n"))
 
 
 def format_conversations(rows: DataFrame, turns_per_segment: int = TURNS_PER_SEGMENT) -> DataFrame:

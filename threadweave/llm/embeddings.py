@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadweave.llm.buckets import in_blocks, neighbours, unite, whole_buckets
+from threadweave.llm.hot_keys import join_groups
 from threadweave.operators.components import connected_components
 from threadweave.session import materialize
 
@@ -48,8 +49,9 @@ def near_vectors(rows: DataFrame, min_cosine: float = 0.98, signs: int = SIGNS,
     ``component_id`` is the smallest id that can be reached, and ``kept`` marks
     the row that has it. Rows with a null group or vector, with a null, infinite
     or undefined component, or with a vector of zeros are linked with nothing;
-    neither are vectors of different lengths. Rows may repeat, but an id must not
-    have several vectors."""
+    neither are vectors of different lengths. Rows may repeat, and each row is linked
+    by its own vector, also where several share an id. A row without an id is linked
+    like others and never kept; its component is null if no row there has an id."""
     vector = F.col(vector_col)
     good = (F.col(group_col).isNotNull() & vector.isNotNull() & F.exists(vector, lambda x: x != 0)
             & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))))
@@ -57,9 +59,11 @@ def near_vectors(rows: DataFrame, min_cosine: float = 0.98, signs: int = SIGNS,
                          F.coalesce(good, F.lit(False)).alias("_good"))
     key = [F.xxhash64("_group", "_vector").alias("_k1"), F.xxhash64(F.lit(1), "_vector", "_group").alias("_k2")]
     marked = marked.select("*", *key)
+    # Equal vectors are one node. Nodes have numbers of their own, as ids may be missing or repeat.
     classes = materialize(marked.where("_good").groupBy("_k1", "_k2").agg(
-        F.min(id_col).alias("node"), F.count(F.lit(1)).alias("copies"),
-        F.any_value("_vector").cast("array<double>").alias("vector"), F.any_value("_group").alias("_group")))
+        F.min(id_col).alias("first"), F.count(F.lit(1)).alias("copies"),
+        F.any_value("_vector").cast("array<double>").alias("vector"), F.any_value("_group").alias("_group"))
+        .withColumn("node", F.monotonically_increasing_id()))
 
     @F.arrow_udf("array<smallint>")
     def signatures(vectors: pa.Array) -> pa.Array:
@@ -115,11 +119,13 @@ def near_vectors(rows: DataFrame, min_cosine: float = 0.98, signs: int = SIGNS,
                         .mapInArrow(compare, "a bigint, b bigint, links bigint"))
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     groups = connected_components(found)
-    named = (classes.select("_k1", "_k2", "node", "copies").join(links, "node", "left").join(groups, "node", "left")
-             .select("_k1", "_k2", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                     F.coalesce("component", "node").alias("component_id"), F.lit(True).alias("_good")))
-    component = F.coalesce("component_id", id_col)
-    return (marked.drop("_vector", "_group").join(named, ["_k1", "_k2", "_good"], "left")
-            .select(id_col, F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
-                    component.cast("bigint").alias("component_id"),
-                    F.coalesce(F.col(id_col) == component, F.lit(False)).alias("kept")))
+    named = materialize(
+        classes.select("_k1", "_k2", "node", "copies", "first").join(links, "node", "left").join(groups, "node", "left")
+        .select("_k1", "_k2", "copies", "first", F.coalesce("component", "node").alias("component"),
+                (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    smallest = materialize(named.groupBy("component").agg(F.min("first").alias("component_id"), F.count(F.lit(1)).alias("n")))
+    named = materialize(join_groups(named.drop("first"), smallest, ["component"]).drop("component"))
+    found = join_groups(marked.where("_good").select(id_col, "_k1", "_k2"), named, ["_k1", "_k2"], size="copies")
+    alone = marked.where("NOT _good").select(id_col, F.lit(0).cast("bigint").alias("n_links"), F.col(id_col).alias("component_id"))
+    return (found.select(id_col, "n_links", "component_id").unionByName(alone)
+            .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(False))))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadweave.llm.buckets import in_blocks, neighbours, unite, whole_buckets
+from threadweave.llm.hot_keys import join_groups
 from threadweave.operators.components import connected_components
 from threadweave.session import materialize
 
@@ -165,17 +166,17 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 4, block_rows: int = 16
 
 def _groups(docs: DataFrame, words: int, max_bits: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
     """The fingerprint of each row, as columns ``id`` and ``print``, and for each
-    fingerprint its ``group`` and the group's ``first`` row: the one with the
-    smallest id, then the smallest hash of the text."""
+    fingerprint its ``group``, its number ``n`` of rows and the group's ``first`` row:
+    the one with the smallest id, then the smallest hash of the text."""
     marked = materialize(docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"),
                                      simhash(F.col(text_col), words).alias("print")))
     smallest = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text"))
-    prints = materialize(marked.groupBy("print").agg(smallest.alias("first")))
+    prints = materialize(marked.groupBy("print").agg(smallest.alias("first"), F.count(F.lit(1)).alias("n")))
     linked = connected_components(link_fingerprints(prints.select("print"), max_bits))
-    named = (prints.join(linked, prints["print"] == linked["node"], "left")
-             .select("print", "first", F.coalesce("component", "print").alias("group")))
-    firsts = named.groupBy("group").agg(F.min("first").alias("first"))
-    return marked.select("id", "print"), named.select("print", "group").join(firsts, "group")
+    named = materialize(prints.join(linked, prints["print"] == linked["node"], "left")
+                        .select("print", "first", "n", F.coalesce("component", "print").alias("group")))
+    firsts = materialize(named.groupBy("group").agg(F.min("first").alias("first"), F.count(F.lit(1)).alias("prints")))
+    return marked.select("id", "print"), join_groups(named.drop("first"), firsts, ["group"], size="prints")
 
 
 def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4,
@@ -187,7 +188,7 @@ def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4,
     component, which is null if no row in it has one. Texts without words have
     the fingerprint zero and are linked like any others."""
     marked, groups = _groups(docs, words, max_bits, id_col, text_col)
-    return (marked.join(groups, "print")
+    return (join_groups(marked, materialize(groups), ["print"])
             .select(F.col("id").alias(id_col), F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"),
                     F.col("first.id").alias("component_id")))
 
