@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadweave.operators import graph, indexes
 from threadweave.operators.skew import DEFAULT_BLOCK_ROWS
 from threadweave.operators.components import connected_components
-from threadweave.plans.common import clean, requested_names
-from threadweave.session import new_run_dir
+from threadweave.operators.window_graph import window_changes
+from threadweave.plans.common import clean, requested_names, write_history
+from threadweave.session import materialize, new_run_dir
 from threadweave.sources.archive import archive_comments
 from threadweave.sources.comments import clean_comments, comment_rejections
 from threadweave.sources.tables import read_table
@@ -45,6 +48,18 @@ def monthly_edges(spark: SparkSession, root: str) -> DataFrame:
     return graph.co_comment_edges(members, keys=("year_month",))
 
 
+def month_window_graph(spark: SparkSession, root: str, first: str = "2024-02-01", last: str = "2024-02-29") -> DataFrame:
+    """Day by day, the pairs whose weight in the graph of the past month changes:
+    (day, user1, user2, weight, change). Stores the graph as it stands after the last day."""
+    start = dt.date.fromisoformat(first)
+    changes = materialize(window_changes(clean(spark, root), start, dt.date.fromisoformat(last)))
+    (changes.groupBy("user1", "user2").agg(F.sum("change").alias("weight")).where("weight > 0")
+     .write.parquet(f"{new_run_dir(spark, 'month-graph')}/edges"))
+    so_far = Window.partitionBy("user1", "user2").orderBy("day")
+    return (changes.withColumn("weight", F.sum("change").over(so_far)).where(F.col("day") >= F.lit(start))
+            .select("day", "user1", "user2", "weight", "change"))
+
+
 def strongest_fellow(spark: SparkSession, root: str) -> DataFrame:
     return graph.strongest_fellow(graph.symmetrize(batch_graph(spark, root)))
 
@@ -70,8 +85,9 @@ def post_author_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_memberships(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct (url, author) with first comment time and row count."""
-    return graph.memberships(clean(spark, root)).select("url", "author", "first_utc", "n_comments")
+    """Distinct (url, author) with first comment time and row count, stored once as the
+    table that a stream job reads when it starts."""
+    return write_history(spark, root, new_run_dir(spark, "history")).select("url", "author", "first_utc", "n_comments")
 
 
 def live_comments(spark: SparkSession, root: str) -> DataFrame:

@@ -48,6 +48,20 @@ SELECT a.year_month, a.author AS user1, b.author AS user2, count(*) AS weight
 FROM mm a JOIN mm b ON a.year_month = b.year_month AND a.url = b.url AND a.author < b.author
 GROUP BY 1, 2, 3"""
 
+# Every window is built anew, and each is compared with the one before.
+MONTH_WINDOW_GRAPH_SQL = "WITH " + CLEAN_COMMENTS_CTE + """,
+days AS (SELECT CAST(d AS DATE) AS day, epoch(d + INTERVAL 86399 SECOND) AS until,
+                epoch(d + INTERVAL 86399 SECOND - INTERVAL 1 MONTH) AS since
+         FROM generate_series(TIMESTAMP '2024-01-31', TIMESTAMP '2024-02-29', INTERVAL 1 DAY) t(d)),
+wm AS (SELECT DISTINCT day, url, author FROM clean JOIN days ON created_utc > since AND created_utc <= until),
+we AS (SELECT a.day, a.author AS user1, b.author AS user2, count(*) AS w
+       FROM wm a JOIN wm b ON a.day = b.day AND a.url = b.url AND a.author < b.author GROUP BY 1, 2, 3),
+moves AS (SELECT day, user1, user2, w, 0 AS old FROM we
+          UNION ALL SELECT CAST(day + INTERVAL 1 DAY AS DATE), user1, user2, 0, w FROM we)
+SELECT day, user1, user2, CAST(sum(w) AS BIGINT) AS weight, CAST(sum(w) - sum(old) AS BIGINT) AS change
+FROM moves WHERE day BETWEEN DATE '2024-02-01' AND DATE '2024-02-29'
+GROUP BY 1, 2, 3 HAVING sum(w) <> sum(old)"""
+
 STRONGEST_FELLOW_SQL = "WITH " + GRAPH_CTE + """,
 ranked AS (
   SELECT user1, user2, weight,

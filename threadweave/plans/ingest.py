@@ -65,12 +65,12 @@ def capped_ticks(spark: SparkSession, root: str) -> DataFrame:
 def publish_ticks(lines: DataFrame, out: str, max_per_line: int = 1000,
                   kafka_options: dict | None = None, topic: str | None = None) -> dict:
     """Replay tick lines as key-less JSON messages, at most ``max_per_line``
-    per second-line, in (line_no, pos) order; unparsable lines are set aside."""
+    per second-line, in (line_no, pos) order; unparsable lines are set aside.
+    Elements that are not objects are published too: the stream job sets them aside."""
     paths = {"messages": f"{out}/messages", "rejected": f"{out}/rejected"}
     ticks.tick_rejections(lines).write.mode("errorifexists").parquet(paths["rejected"])
     elements = ticks.tick_elements(lines).where(F.col("pos") < max_per_line)
-    objects = elements.where("is_object")
-    ordered = objects.repartitionByRange("line_no", "pos").sortWithinPartitions("line_no", "pos")
+    ordered = elements.repartitionByRange("line_no", "pos").sortWithinPartitions("line_no", "pos")
     write_messages(ordered.select(F.col("element").alias("value")), paths["messages"],
                    kafka_options, topic)
     return paths

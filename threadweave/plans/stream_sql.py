@@ -20,6 +20,14 @@ RT_EDGES_CTE = CLEAN_COMMENTS_CTE + "," + STREAM_COMMENTS_CTE + "," + _MEMBER_ED
 STREAM_GRAPH_UPDATE_SQL = "WITH " + RT_EDGES_CTE + """
 SELECT user1, user2, rt_weight FROM rt WHERE rt_weight > 0"""
 
+REFRESH_THEN_STREAM_SQL = "WITH " + RT_EDGES_CTE + """,
+absorbed AS (SELECT url, author FROM clean
+             UNION SELECT url, author FROM sc WHERE "timestamp" < TIMESTAMP '2024-03-01 03:00:00'),
+e_batch AS (SELECT a.author AS user1, b.author AS user2, count(*) AS w
+            FROM absorbed a JOIN absorbed b ON a.url = b.url AND a.author < b.author GROUP BY 1, 2)
+SELECT user1, user2, coalesce(b.w, 0) AS batch_weight, a.w - coalesce(b.w, 0) AS rt_weight
+FROM e_all a LEFT JOIN e_batch b USING (user1, user2)"""
+
 STREAM_DISTINCT_USERS_SQL = "WITH " + STREAM_COMMENTS_CTE + """
 SELECT count(DISTINCT author) AS n_users FROM sc"""
 
