@@ -33,7 +33,12 @@ def parse_array(text: Column) -> Column:
     """Array of (is_object, element) of a JSON array, elements as JSON text; null
     if ``text`` is anything else."""
     elements, kinds = _alone(text, "array<string>"), _alone(text, "array<variant>")
-    # An object that repeats a key has no type of its own; its text tells.
-    return F.transform(elements, lambda element, i: F.struct(
-        F.coalesce(F.schema_of_variant(F.get(kinds, i)).startswith("OBJECT"), element.startswith("{"), F.lit(False))
-        .alias("is_object"), element.alias("element")))
+
+    def described(element: Column, i: Column) -> Column:
+        # An object that repeats a key has no type of its own; its text tells.
+        kind = F.schema_of_variant(F.get(kinds, i))
+        quoted = F.regexp_replace(F.to_json(F.array(element)), r"^\[|\]$", "")
+        return F.struct(F.coalesce(kind.startswith("OBJECT"), element.startswith("{"), F.lit(False)).alias("is_object"),
+                        F.coalesce(F.when(kind == "STRING", quoted).otherwise(element), F.lit("null")).alias("element"))
+
+    return F.transform(elements, described)
