@@ -15,14 +15,16 @@ import unicodedata
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadweave.llm.vocabulary import Memo, load_vocabulary
+from threadweave.llm.vocabulary import Memo, WordPattern, load_vocabulary
 
 #: How the tokenizer cuts a lower-cased text into words; white space is dropped.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+WORDS = WordPattern(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\p{White_Space}\p{L}\p{N}]+")
+
+# Words whose token ids a task remembers, in about 170 MB.
+WORDS_KEPT = 1_000_000
 
 
 class WordCodec:
@@ -31,8 +33,8 @@ class WordCodec:
     def __init__(self, path: str):
         self.vocabulary = load_vocabulary(path)
         self._special = re.compile("(" + "|".join(map(re.escape, self.vocabulary.special)) + ")")
-        self._word = Memo(lambda word: np.array(self.vocabulary.encode_word(word), dtype="<u4").tobytes())
-        self._chunk = Memo(lambda chunk: b"".join(map(self._word.__getitem__, WORDS.findall(chunk))))
+        self._word = Memo(lambda word: np.array(self.vocabulary.encode_word(word), dtype="<u4").tobytes(),
+                          WORDS_KEPT)
         names = [self.vocabulary.names.get(i, "").encode() + b" "
                  for i in range(max(self.vocabulary.names) + 1)]
         self._names = np.frombuffer(b"".join(names), dtype=np.uint8)
@@ -51,7 +53,7 @@ class WordCodec:
     def _encode_plain(self, text: str) -> bytes:
         # Letters are lowered one by one: a sigma at a word's end has no form of its own.
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        return b"".join(map(self._chunk.__getitem__, text.split(" ")))
+        return b"".join(map(self._word.__getitem__, WORDS.findall(text)))
 
     def decode(self, ids: bytes) -> bytes:
         """The tokens' texts in UTF-8 with a space between them."""

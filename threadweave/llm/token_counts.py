@@ -2,9 +2,8 @@
 
 A text is cut into words as the vocabulary's tokenizer cuts it. Inside a word,
 prefix dynamic programming gives the exact count of every prefix; across words
-the counts add up. A word's table is computed once and kept, so the questions
-"how many tokens has this text", "how many has its first half" and "where must
-it be cut to fit a budget" need no further encoding.
+the counts add up. A word's count is kept, so a text costs one lookup for each of its
+words, and only the words around a cut need their table again to tell where it is.
 """
 
 from __future__ import annotations
@@ -20,14 +19,15 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadweave.llm.vocabulary import Memo, load_vocabulary
+from threadweave.llm.vocabulary import Memo, WordPattern, load_vocabulary
 
 #: How byte-level tokenizers cut a text into words.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-                      r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+WORDS = WordPattern(r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\p{White_Space}\p{L}\p{N}]+"
+                    r"|[\p{White_Space}]+(?![^\p{White_Space}])|[\p{White_Space}]+")
 SPACES = regex.compile(r"\p{White_Space}{2,}")
-# A space inside a longer run of white space, where a cut would part the run.
-INNER_SPACE = re.compile(r" (?<=\s )(?:\s|$)")
+
+# Words whose counts a task remembers, in about 130 MB.
+COUNTS_KEPT = 1_000_000
 
 
 class PrefixCounter:
@@ -37,9 +37,7 @@ class PrefixCounter:
         self.vocabulary = load_vocabulary(path)
         special = sorted(self.vocabulary.special, key=len, reverse=True)
         self._special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
-        self._word = Memo(self._prefixes_of_word)
-        self._chunk = Memo(lambda chunk: sum(self._word[w][-1] for w in WORDS.findall(chunk)))
-        self._after_space = Memo(lambda chunk: self._chunk[" " + chunk])
+        self._count = Memo(lambda word: self.vocabulary.prefix_counts(word)[-1], COUNTS_KEPT)
 
     def _prefixes_of_word(self, word: str) -> list[int]:
         """Counts after each character of a word, without the empty prefix."""
@@ -48,18 +46,6 @@ class PrefixCounter:
             return counts[1:]
         return [counts[end] for end in accumulate(len(c.encode("utf-8", "replace")) for c in word)]
 
-    def _chunks(self, text: str) -> tuple[list[int], list[int]]:
-        """Lengths and token counts of pieces of a text that can be counted alone.
-
-        A space between words opens a piece; where spaces are part of longer
-        white space, each word is a piece."""
-        if INNER_SPACE.search(text):
-            words = WORDS.findall(text)
-            return list(map(len, words)), list(map(self._chunk.__getitem__, words))
-        first, *rest = text.split(" ")
-        return ([len(first), *(len(part) + 1 for part in rest)],
-                [self._chunk[first], *map(self._after_space.__getitem__, rest)])
-
     def _parts(self, text: str) -> list[str]:
         """Ordinary text and special strings, in turn."""
         if self._special is None or not any(s in text for s in self.vocabulary.special):
@@ -68,7 +54,7 @@ class PrefixCounter:
 
     def count(self, text: str) -> int:
         """Tokens of the whole text; each special string in it is one."""
-        return sum(1 if i % 2 else sum(self._chunks(part)[1])
+        return sum(1 if i % 2 else sum(map(self._count.__getitem__, WORDS.findall(part)))
                    for i, part in enumerate(self._parts(text)))
 
     def prefix_counts(self, text: str) -> np.ndarray:
@@ -90,23 +76,26 @@ class PrefixCounter:
     def _fill(self, text: str, counts: np.ndarray) -> None:
         for match in WORDS.finditer(text):
             a, b = match.span()
-            counts[a + 1:b + 1] = counts[a] + np.array(self._word[match[0]])
+            counts[a + 1:b + 1] = counts[a] + np.array(self._prefixes_of_word(match[0]))
             if match[0] in ("'re", "'ve", "'ll"):  # cut short, a contraction is two words
                 counts[b - 1] = counts[a] + 2
         ends = counts.copy()
         for match in SPACES.finditer(text):  # at the end of a prefix, a run is one word
             a, b = match.span()
-            counts[a + 1:b + 1] = ends[a] + np.array(self._word[match[0]])
+            counts[a + 1:b + 1] = ends[a] + np.array(self._prefixes_of_word(match[0]))
 
     def count_and_cut(self, text: str, limit: int) -> tuple[int, int]:
         """Tokens of ``text``, and the length of its longest prefix of at most
         ``limit`` tokens."""
         if len(self._parts(text)) > 1:
             return self.count(text), int(np.flatnonzero(self.prefix_counts(text) <= limit)[-1])
-        lengths, counts = self._chunks(text)
-        total = sum(counts)
+        words = WORDS.findall(text)
+        total = sum(map(self._count.__getitem__, words))
         if total <= limit:
             return total, len(text)
+        # Each word has a token at least, and white space runs across two borders at most.
+        words = words[:limit + 4]
+        lengths, counts = list(map(len, words)), list(map(self._count.__getitem__, words))
         tokens, starts = [0, *accumulate(counts)], [0, *accumulate(lengths)]
         low = high = bisect_right(tokens, limit) - 1
 

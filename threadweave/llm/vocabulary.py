@@ -18,9 +18,11 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 from itertools import chain
 
 import ahocorasick
+import regex
 
 # Ends a word in vocabularies that tell word ends from word middles.
 WORD_END = "\0"
@@ -31,8 +33,17 @@ NEVER = 1 << 60
 # What the matcher gives where no token begins: at a word's end mark alone.
 NO_MATCH = (0, (0, None))
 
-# Entries after which a memo starts anew, to bound a worker's memory.
+# Entries of a memo, to bound a worker's memory.
 MEMO_ENTRIES = 400_000
+# Longer keys are computed each time.
+_LONGEST_KEY = 64
+
+# The characters below 256 of each class that word patterns name.
+LATIN_CLASSES = {
+    r"\p{L}": "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff",
+    r"\p{N}": "0-9\xb2\xb3\xb9\xbc-\xbe",
+    r"\p{White_Space}": "\t-\r \x85\xa0",
+}
 
 
 def byte_alphabet() -> list[str]:
@@ -44,18 +55,46 @@ def byte_alphabet() -> list[str]:
     return [chr(b if b in kept else next(rest)) for b in range(256)]
 
 
+class WordPattern:
+    """Cuts texts into words. Texts without characters above 255, the most common kind,
+    are cut with a pattern that lists its characters, which is three times as fast."""
+
+    def __init__(self, pattern: str):
+        self._any = regex.compile(pattern)
+        for name, characters in LATIN_CLASSES.items():
+            pattern = pattern.replace(name, characters)
+        self._latin = re.compile(pattern)
+
+    def _fitting(self, text: str) -> re.Pattern | regex.Pattern:
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return self._any
+        return self._latin
+
+    def findall(self, text: str) -> list[str]:
+        return self._fitting(text).findall(text)
+
+    def finditer(self, text: str):
+        return self._fitting(text).finditer(text)
+
+
 class Memo(dict):
-    """A dict that computes missing values and starts anew when it is full."""
+    """A dict that computes missing values. When half of ``entries`` are in use, they
+    become the older half, from which only those that are asked for again come back."""
 
-    def __init__(self, compute):
+    def __init__(self, compute, entries: int = MEMO_ENTRIES):
         super().__init__()
         self.compute = compute
+        self.half = entries // 2
+        self.older: dict = {}
 
     def __missing__(self, key):
-        value = self.compute(key)
-        if len(self) >= MEMO_ENTRIES:
+        value = self.older[key] if key in self.older else self.compute(key)
+        if len(self) >= self.half:
+            self.older = dict(self)
             self.clear()
-        if len(key) <= 64:
+        if len(key) <= _LONGEST_KEY:
             self[key] = value
         return value
 
