@@ -20,15 +20,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadweave.llm.hot_keys import join_groups
+from threadweave.llm.hot_keys import join_groups, mark_likely
 from threadweave.session import materialize
 
 #: Words of a seed. Longer ones are rarer, but more of them are needed.
 SEED = 16
 
+SEED_FIELDS = ["seed", "is_new", "around", "left", "right", "start", "count"]
+SEED_TYPES = [pa.int64(), pa.bool_(), *[pa.int64()] * 3, *[pa.int32()] * 2]
+
 # Long texts are cut into words in pieces of about this many bytes.
 _PIECE = 1 << 20
 _SPACE = b" \t\n\v\f\r"
@@ -78,46 +81,68 @@ def smallest_within(values: np.ndarray, width: int) -> np.ndarray:
     return best
 
 
-def find_seeds(text: str | None, window: int) -> tuple[np.ndarray, ...]:
-    """(seed, around, start, count) of the picked runs of a text: the run's hash, a hash
-    of all windows that picked it, the first of these windows, and how many they are."""
+def find_seeds(text: str | None, window: int) -> list[pa.Array]:
+    """(seed, is_new, around, left, right, start, count) of the picked runs of a text.
+
+    ``seed`` is the run's hash, and new where the text has it for the first time.
+    ``around`` is a hash of all windows that picked it, ``start`` the first of these
+    windows and ``count`` their number. ``left`` and ``right`` are
+    hashes of the run with half of a window's other words before it and after it; they
+    are null where the text has no more words there."""
     words = word_hashes(text)
     if len(words) < window:
-        return (np.empty(0, np.int64),) * 4
+        return [pa.array([], kind) for kind in SEED_TYPES]
     length = min(SEED, window)
     runs, windows = run_hashes(words, length), run_hashes(words, window)
     picked = smallest_within(runs, window - length + 1)
     start = np.flatnonzero(np.concatenate(([True], picked[1:] != picked[:-1])))
     count = np.diff(np.append(start, len(picked)))
+    picked = picked[start]
     # The first and the last window overlap, so that together they cover all others.
     around = _mixed(windows[start], windows[start + count - 1]) + count.astype(np.uint64)
-    return runs[picked[start]].view(np.int64), around.view(np.int64), start, count
+    half = (window - length + 1) // 2
+    halves = run_hashes(words, length + half).view(np.int64)
+    sides = [pa.array(halves[np.clip(place, 0, len(halves) - 1)], mask=(place < 0) | (place >= len(halves)))
+             for place in (picked - half, picked)]
+    is_new = np.zeros(len(picked), dtype=bool)
+    is_new[np.unique(runs[picked], return_index=True)[1]] = True
+    return [pa.array(runs[picked].view(np.int64)), pa.array(is_new), pa.array(around.view(np.int64)), *sides,
+            pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32))]
+
+
+def _same_row(a: DataFrame, b: DataFrame) -> Column:
+    return a["id"].eqNullSafe(b["id"]) & (a["hash"] == b["hash"])
 
 
 def _repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """(doc, hash, start, count): windows of a document that also start in an earlier one.
-    ``docs`` has the columns ``doc``, which sorts as the documents do, ``hash`` and ``text``."""
-    @F.arrow_udf("array<struct<seed:bigint,around:bigint,start:int,count:int>>")
+    """(id, hash, start, count): windows of a document that also start in an earlier one.
+    ``docs`` has the columns ``id``, ``hash`` and ``text``."""
+    @F.arrow_udf("array<struct<seed:bigint,is_new:boolean,around:bigint,left:bigint,right:bigint,start:int,count:int>>")
     def seeds(texts: pa.Array) -> pa.Array:
         found = [find_seeds(text.as_py(), window) for text in texts]
         ends = np.cumsum([0, *(len(f[0]) for f in found)]).astype(np.int32)
-        columns = [pa.array(np.concatenate(column), kind)
-                   for column, kind in zip(zip(*found), (pa.int64(), pa.int64(), pa.int32(), pa.int32()))]
-        rows = pa.StructArray.from_arrays(columns, ["seed", "around", "start", "count"])
+        rows = pa.StructArray.from_arrays([pa.concat_arrays(column) for column in zip(*found)], SEED_FIELDS)
         return pa.ListArray.from_arrays(pa.array(ends), rows)
 
-    found = materialize(docs.select("doc", "hash", F.explode(seeds("text")).alias("found")).select("doc", "hash", "found.*"))
-    repeated = materialize(found.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
-    shared = materialize(join_groups(found, repeated, ["seed"]))
-    first = F.min("doc").alias("first")
-    equal = materialize(shared.groupBy("seed", "around").agg(first, F.count(F.lit(1)).alias("n")))
+    count = F.count(F.lit(1)).alias("n")
+    first = F.min("id").alias("first")
+    is_later = F.col("first").isNotNull() & (F.col("id").isNull() | (F.col("first") < F.col("id")))
+
+    found = materialize(docs.select("id", "hash", F.explode(seeds("text")).alias("found")).select("id", "hash", "found.*"))
+    repeated = materialize(found.groupBy("seed").agg(count, F.count_if("is_new").alias("docs")).where("docs > 1").drop("docs"))
+    likely = mark_likely(found.drop("is_new"), repeated, ["seed"]).where("likely").drop("likely")
+    shared = materialize(join_groups(likely, repeated, ["seed"]))
+    equal = materialize(shared.groupBy("seed", "around").agg(first, count))
     placed = materialize(join_groups(shared, equal, ["seed", "around"]))
-    whole = placed.where("first < doc").select("doc", "hash", "start", "count")
+    whole = placed.where(is_later).select("id", "hash", "start", "count")
 
-    # Of equal extensions only the first document's is compared with the others.
-    differing = materialize(equal.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
-    asked = (join_groups(placed.where("first = doc"), differing, ["seed"])
-             .groupBy("doc", "hash").agg(F.collect_set(F.struct("seed", "start", "count")).alias("asked")))
+    # Of equal extensions only the first document's is compared with the others, and only
+    # if it shares half a window with one of them on either side of the seed.
+    halves = materialize(placed.where(~is_later).select("id", "hash", "seed", "start", "count", F.explode(F.array("left", "right")).alias("half"))
+                         .where("half IS NOT NULL"))
+    common = halves.groupBy("half").agg(count, (F.min("hash") < F.max("hash")).alias("differ")).where("differ").drop("differ")
+    asked = materialize(join_groups(halves, materialize(common), ["half"])
+                        .groupBy("id", "hash").agg(F.collect_set(F.struct("seed", "start", "count")).alias("asked")))
 
     @F.arrow_udf("array<struct<seed:bigint,window:bigint,start:int>>")
     def windows(texts: pa.Array, asked: pa.Array) -> pa.Array:
@@ -135,13 +160,13 @@ def _repeated_windows(docs: DataFrame, window: int) -> DataFrame:
         rows = pa.StructArray.from_arrays([pa.array(np.concatenate(c)) for c in (seeds, hashes, starts)], ["seed", "window", "start"])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
 
-    single = materialize(docs.join(asked, ["doc", "hash"])
-                         .select("doc", "hash", F.explode(windows("text", "asked")).alias("found"))
-                         .select("doc", "hash", "found.*"))
-    earliest = materialize(single.groupBy("seed", "window").agg(first, F.max("doc").alias("last"), F.count(F.lit(1)).alias("n"))
-                           .where("first < last").drop("last"))
-    return whole.unionByName(join_groups(single, earliest, ["seed", "window"]).where("first < doc")
-                             .select("doc", "hash", "start", F.lit(1).alias("count")))
+    with_seeds = mark_likely(docs, asked, ["id", "hash"]).where("likely")
+    single = materialize(with_seeds.join(asked, _same_row(with_seeds, asked))
+                         .select(with_seeds["id"], with_seeds["hash"], F.explode(windows("text", "asked")).alias("found"))
+                         .select("id", "hash", "found.*"))
+    earliest = materialize(single.groupBy("seed", "window").agg(first, count).where("n > 1"))
+    return whole.unionByName(join_groups(single, earliest, ["seed", "window"]).where(is_later)
+                             .select("id", "hash", "start", F.lit(1).alias("count")))
 
 
 def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -178,10 +203,9 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
     Rows that share an id are one document: none of them is earlier than another. Rows
     without an id come after all others. Null and empty texts have no words."""
     # Ids may repeat, so the text's hash tells which row a place belongs to.
-    rows = docs.select(F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id")).alias("doc"),
-                       F.xxhash64(text_col).alias("hash"), F.col(text_col).alias("text"))
-    repeated = (_repeated_windows(rows, window).groupBy("doc", "hash")
-                .agg(F.collect_set(F.struct("start", "count")).alias("windows")))
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"), F.col(text_col).alias("text"))
+    repeated = materialize(_repeated_windows(rows, window).groupBy("id", "hash")
+                           .agg(F.collect_set(F.struct("start", "count")).alias("windows")))
 
     @F.arrow_udf("struct<n_words:bigint,n_removed:bigint,kept:string,repeats:array<struct<start:int,length:int>>>")
     def remove(texts: pa.Array, found: pa.Array) -> pa.Array:
@@ -194,5 +218,9 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
         places = pa.list_(pa.struct({"start": pa.int32(), "length": pa.int32()}))
         return pa.array(rows, pa.struct({"n_words": pa.int64(), "n_removed": pa.int64(), "kept": pa.string(), "repeats": places}))
 
-    return (rows.join(repeated, ["doc", "hash"], "left")
-            .select(F.col("doc.id").alias(id_col), remove("text", "windows").alias("found")).select(id_col, "found.*"))
+    marked = mark_likely(rows, repeated, ["id", "hash"])
+    likely = marked.where("likely")
+    likely = likely.join(repeated, _same_row(likely, repeated), "left").select(likely["id"], likely["text"], "windows")
+    whole = marked.where("NOT likely").select("id", "text", F.lit(None).cast(repeated.schema["windows"].dataType).alias("windows"))
+    return (likely.unionByName(whole).select(F.col("id").alias(id_col), remove("text", "windows").alias("found"))
+            .select(id_col, "found.*"))
