@@ -30,7 +30,7 @@ from threadweave.session import materialize
 LETTERS = "a-zÀ-ÿ"
 
 # A task sends its counts on when it holds so many different words.
-WORDS_HELD = 500_000
+WORDS_HELD = 200_000
 # Numbers of one partition start at a multiple of this.
 _PARTITION = 1 << 40
 _ROOT = -1
