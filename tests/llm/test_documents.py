@@ -44,7 +44,7 @@ def test_windows_are_found_everywhere():
         items = [(str(i), text(8)) for i in range(rnd.randint(0, 5))]
         texts = [text(25).encode() for _ in range(rnd.randint(1, 5))]
         split = lambda t: re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", t.lower())
-        found = search_shard(texts, Windows(items, 3))
+        found = search_shard(texts, Windows(items, 3), shard_words=rnd.choice([1, 4, 1000]))
         for t, (n_words, n_hit, names, longest, at) in zip(texts, found):
             t, hit, want = split(t), set(), set()
             best = (0, None)
@@ -63,6 +63,16 @@ def test_windows_are_found_everywhere():
             assert (n_words, n_hit, names, longest, at) == (len(t), len(hit), sorted(want), *best)
 
 
+def test_large_benchmarks_and_long_texts():
+    rnd = random.Random(4)
+    items = [(str(i), " ".join(f"w{rnd.randrange(10**6)}" for _ in range(400))) for i in range(500)]
+    windows = Windows(items, 13)
+    filler = "other words " * 400_000  # more than a shard, so the text is cut
+    passage = " ".join(items[7][1].split()[50:90])
+    found = search_shard([f"{filler}{passage} {filler}".encode(), b"", items[9][1].encode()], windows, shard_words=800_020)
+    assert found == [(1_600_040, 40, ["7"], 40, 800_000), (0, 0, [], 0, None), (400, 400, ["9"], 400, 0)]
+
+
 def test_contaminated_documents_go(spark):
     passage = " ".join(f"w{i}" for i in range(20))
     benchmark = spark.createDataFrame([(1, passage), (2, None), (None, passage), (3, "")], "item_id long, text string")

@@ -1,15 +1,18 @@
 """Benchmark passages in a corpus, found with suffix arrays over the corpus.
 
 Texts are cut into shards of a few megabytes. Each shard gets a suffix array over
-its words; every window of the benchmark is searched in it by bisection, which
-gives all places where the window occurs verbatim. Windows that follow one
-another in both texts join to the longest common passage. A document is judged
-where it lies: nothing but the benchmark is sent around.
+its words. An index of the benchmark tells which of its windows begin with words
+that the shard has; these are searched in the suffix array by bisection, which
+gives all places where they occur verbatim. So the work for a shard hardly depends
+on the size of the benchmark. Windows that follow one another in both texts join to
+the longest common passage. A document is judged where it lies: nothing but the
+benchmark is sent around.
 """
 
 from __future__ import annotations
 
 import functools
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHARD_BYTES = 4_000_000
+SHARD_WORDS = 1_000_000
+# Windows are looked up by so many of their first words.
+OPENING = 4
 
 FOUND = "struct<n_words:bigint,n_hit:bigint,items:array<string>,longest:bigint,longest_at:bigint>"
 
@@ -26,6 +32,7 @@ _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES)
 _IN_WORD = ((_LOWER >= 97) & (_LOWER <= 122)) | ((_BYTES >= 48) & (_BYTES <= 57)) | (_BYTES >= 128)
 _VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)[_LOWER] * _IN_WORD
 _BASE = 0x9E3779B97F4A7C15
+_NO_WORD = re.compile(rb"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]")
 
 
 @functools.lru_cache(maxsize=2)
@@ -52,24 +59,71 @@ def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return (hashes ^ (hashes >> np.uint64(31))) | np.uint64(1), starts
 
 
+def all_word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The same for a text of any length, a few megabytes at a time."""
+    parts, at = [], 0
+    while at <= len(text):
+        gap = _NO_WORD.search(text, at + SHARD_BYTES)
+        end = gap.start() if gap else len(text)
+        hashes, starts = word_hashes(text[at:end])
+        parts.append((hashes, starts + at))
+        at = end + 1
+    return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+
+
+def _openings(words: np.ndarray, length: int) -> np.ndarray:
+    """One number for each run of ``length`` words."""
+    count = len(words) - length + 1
+    mixed = words[:count]
+    for i in range(1, length):
+        mixed = mixed * np.uint64(_BASE) + words[i:i + count]
+    return mixed
+
+
+def _ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """``count`` numbers from each of ``first`` on, one range after another."""
+    return np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
 class Windows:
     """Every window of the benchmark items, as places in one array of word hashes.
 
     An item with fewer words than a window is one window by itself. Zeros, which no
-    word has, part the items."""
+    word has, part the items. Windows are sorted by their first words."""
 
     def __init__(self, items: list[tuple[str | None, str | None]], size: int):
         self.size = size
         self.names = [name for name, _ in items]
-        hashes = [word_hashes((text or "").encode())[0] for _, text in items]
+        hashes = [all_word_hashes((text or "").encode())[0] for _, text in items]
         gap = np.zeros(size, dtype=np.uint64)
         self.words = np.concatenate([gap, *(part for words in hashes for part in (words, gap))])
         n_words = np.array([len(words) for words in hashes], dtype=np.int64)
-        starts = size + np.cumsum(n_words + size) - n_words - size
+        self.item_lengths = np.minimum(n_words, size)
         count = np.where(n_words > 0, np.maximum(1, n_words - size + 1), 0)
-        self.owner = np.repeat(np.arange(len(items), dtype=np.int32), count)
-        self.places = np.arange(count.sum()) + np.repeat(starts - np.cumsum(count) + count, count)
-        self.lengths = np.minimum(n_words, size).astype(np.int32)[self.owner]
+        owner = np.repeat(np.arange(len(items), dtype=np.int32), count)
+        places = _ranges(size + np.cumsum(n_words + size) - n_words - size, count)
+        opening = np.minimum(self.item_lengths, OPENING)[owner]
+        self.groups, found = [], []
+        for length in np.unique(opening):
+            these = np.flatnonzero(opening == length)
+            keys = _openings(self.words, int(length))[places[these]]
+            by = np.argsort(keys)
+            self.groups.append((int(length), sum(map(len, found)), keys[by]))
+            found.append(these[by])
+        order = np.concatenate([np.zeros(0, np.int64), *found])
+        self.owner, self.places = owner[order], places[order]
+
+    def lengths(self, which: np.ndarray) -> np.ndarray:
+        return self.item_lengths[self.owner[which]]
+
+    def beginning_in(self, words: np.ndarray) -> np.ndarray:
+        """Windows whose first words stand somewhere in ``words``."""
+        found = [np.zeros(0, np.int64)]
+        for length, first, keys in self.groups:
+            there = np.unique(_openings(words, length))
+            low = np.searchsorted(keys, there)
+            found.append(_ranges(first + low, np.searchsorted(keys, there, "right") - low))
+        return np.concatenate(found)
 
 
 def suffix_array(words: np.ndarray, depth: int) -> np.ndarray:
@@ -110,43 +164,53 @@ def _bound(words: np.ndarray, order: np.ndarray, queries: np.ndarray, lengths: n
     return low
 
 
-def search_shard(texts: list[bytes], windows: Windows) -> list[tuple]:
-    """(n_words, n_hit, items, longest, longest_at) of each text."""
-    hashes, starts = word_hashes(b"\0".join(texts))
+def occurrences(words: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
+    """(place, window) wherever a window occurs in an array of word hashes."""
+    padded = np.concatenate((words, np.zeros(windows.size, dtype=np.uint64)))
+    asked = windows.beginning_in(padded)
+    nothing = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    if not len(asked):
+        return nothing
+    known, ranks = np.unique(padded, return_inverse=True)
+    wanted = windows.words[windows.places[asked][:, None] + np.arange(windows.size)]
+    queries = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    lengths = windows.lengths(asked)
+    whole = ((known[queries] == wanted) | (np.arange(windows.size) >= lengths[:, None])).all(axis=1)
+    asked, queries, lengths = asked[whole], queries[whole], lengths[whole]
+    if not len(asked):
+        return nothing
+    order = suffix_array(ranks[:len(words)], windows.size)
+    low = _bound(ranks, order, queries, lengths, after=False)
+    count = _bound(ranks, order, queries, lengths, after=True) - low
+    return order[_ranges(low, count)], np.repeat(asked, count)
+
+
+def search_shard(texts: list[bytes], windows: Windows, shard_words: int = SHARD_WORDS) -> list[tuple]:
+    """(n_words, n_hit, items, longest, longest_at) of each text.
+
+    More than ``shard_words`` words are searched in parts that overlap by a window."""
+    hashes, starts = all_word_hashes(b"\0".join(texts))
     borders = np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in texts)]))
     n_words = np.diff(borders)
     result = [(int(n), 0, [], 0, None) for n in n_words]
-    if not len(hashes) or not len(windows.places):
-        return result
-    # A mark of rank zero ends each text, so that no match runs into the next.
-    document = np.repeat(np.arange(len(texts)), n_words + 1)
-    marks = borders[1:] + np.arange(len(texts))
+    # A zero ends each text, so that no match runs into the next.
+    document = np.repeat(np.arange(len(texts), dtype=np.int32), n_words + 1)
     is_word = np.ones(len(document), dtype=bool)
-    is_word[marks] = False
-    known, ranks = np.unique(hashes, return_inverse=True)
-    words = np.zeros(len(document) + windows.size, dtype=np.int64)
-    words[:len(document)][is_word] = ranks + 1
-    order = suffix_array(words[:len(document)], windows.size)
-
-    # Only windows whose words all occur in the shard are searched.
-    at = np.minimum(np.searchsorted(known, windows.words), len(known) - 1)
-    missing = np.concatenate(([0], np.cumsum(known[at] != windows.words)))
-    asked = np.flatnonzero(missing[windows.places + windows.lengths] == missing[windows.places])
-    if not len(asked):
-        return result
-    queries = at[windows.places[asked][:, None] + np.arange(windows.size)] + 1
-    lengths = windows.lengths[asked]
-    low = _bound(words, order, queries, lengths, after=False)
-    count = _bound(words, order, queries, lengths, after=True) - low
-    if not count.any():
+    is_word[borders[1:] + np.arange(len(texts))] = False
+    words = np.zeros(len(document), dtype=np.uint64)
+    words[is_word] = hashes
+    found = []
+    for begin in range(0, len(words), shard_words):
+        place, which = occurrences(words[begin:begin + shard_words + windows.size - 1], windows)
+        own = place < shard_words
+        found.append((place[own] + begin, which[own]))
+    place, which = (np.concatenate(part) for part in zip(*found))
+    if not len(place):
         return result
-    which = np.repeat(asked, count)
-    ends = np.cumsum(count)
-    place = order[np.repeat(low - (ends - count), count) + np.arange(ends[-1])]
 
     change = np.zeros(len(words) + 1, dtype=np.int64)
     np.add.at(change, place, 1)
-    np.add.at(change, place + windows.lengths[which], -1)
+    np.add.at(change, place + windows.lengths(which), -1)
     hit = np.cumsum(change)[:len(document)] > 0
     n_hit = np.bincount(document[hit], minlength=len(texts))
 
@@ -156,7 +220,7 @@ def search_shard(texts: list[bytes], windows: Windows) -> list[tuple]:
     place, diagonal, which = place[by], diagonal[by], which[by]
     new = np.concatenate(([True], (np.diff(diagonal) != 0) | (np.diff(place) != 1)))
     begin = np.flatnonzero(new)
-    length = np.diff(np.append(begin, len(place))) - 1 + windows.lengths[which[begin]]
+    length = np.diff(np.append(begin, len(place))) - 1 + windows.lengths(which[begin])
     owner = document[place[begin]]
     best = begin[np.lexsort((place[begin], -length, owner))]
     size = dict(zip(begin.tolist(), length.tolist()))
