@@ -9,7 +9,7 @@ import pytest
 from threadweave.llm.chat import format_conversations, restore_marks
 from threadweave.llm.decontamination import Windows, find_contamination, remove_contaminated, search_shard
 from threadweave.llm.language_id import identify_language, learn_languages
-from threadweave.llm.licenses import RULES, SENTENCES, default_rules, scan_licences
+from threadweave.llm.licenses import RULES, SENTENCES, SHORT_NAMES, LicenceRules, default_rules, scan_licences
 from threadweave.llm.sharding import assign_shards, write_shards
 from threadweave.llm.url_filter import build_cascade, judge_urls
 
@@ -107,8 +107,55 @@ def test_longer_rules_come_first():
     assert names(bsd) == ["BSD-2-Clause"]
     assert names(bsd.replace("Redistributions", "\n * Redistributions") + "\n * " + SENTENCES["bsd-names"]) == ["BSD-3-Clause"]
     assert names("# SPDX-License-Identifier: GPL-3.0-or-later\nimport os\n// SPDX-License-Identifier: MIT") == ["GPL-3.0-or-later", "MIT"]
+    known = SENTENCES | {name: f"SPDX-License-Identifier: {name}" for name in SHORT_NAMES}
     for licence, rule in RULES:  # each rule finds its own licence
-        assert names("Intro.\n" + "\n".join(SENTENCES[name] for name in rule) + "\nEnd.") == [licence]
+        assert names("Intro.\n" + "\n".join(known[name] for name in rule) + "\nEnd.") == [licence]
+
+
+def test_names_in_notices_and_other_forms():
+    names = lambda text: [name for name, _ in default_rules().scan(text)]
+    bsd = "\n".join(SENTENCES[name] for name in ("bsd-grant", "bsd-source", "bsd-binary"))
+    use = "used to endorse or promote\n products derived from this software without specific prior written permission."
+    for who in ("Neither the name of the University nor the names of its contributors may be ",
+                "3. Neither the name of the copyright holder nor the names of its\ncontributors may be ",
+                "The name of the author may not be "):
+        assert names(f"{bsd}\n{who}{use}\nTHIS SOFTWARE IS PROVIDED") == ["BSD-3-Clause"]
+    gpl = "Tool is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public License"
+    assert names(f"{gpl} version 2 as\n * published by the Free Software Foundation.") == ["GPL-2.0-only"]
+    assert names(f"{gpl} as published by the Free Software Foundation; either version 2 of the License, or\n"
+                 "(at your option) any later version.") == ["GPL-2.0-or-later"]
+    assert names("   Apache License\n   Version 2.0, January 2004\n   http://www.apache.org/licenses/\n") == ["Apache-2.0"]
+    tag = "SPDX-License-Identifier:"
+    assert names(f"// {tag} Apache-2.0 OR MIT\n/* {tag} MIT */ int x;\n{tag}(GPL-2.0 WITH Classpath-exception-2.0) AND isc. More"
+                 ) == ["Apache-2.0", "MIT", "MIT", "GPL-2.0-only", "ISC"]
+    assert names(f"{tag}\n") == names(f"{tag} Unheard-1.0 MIT") == names(tag) == []
+
+
+def test_sentences_equal_a_comparison_with_every_pattern():
+    rnd = random.Random(5)
+    known = {"1": "a b", "2": "a b c", "3": "b * c", "4": "c * a * b", "5": "a *"}
+    rules = LicenceRules(known, [])
+    patterns = {name: re.compile("".join(r"(\w ){0,12}" if w == "*" else f"{w} " for w in s.split())) for name, s in known.items()}
+    for _ in range(3000):
+        lines = [" ".join(rnd.choice("abcd") for _ in range(rnd.randint(0, 4))) for _ in range(rnd.randint(1, 6))]
+        found, at = rules.sentence_ids("\n".join(lines)), 0
+        want = []
+        while at < len(lines):
+            fits = {end: {n for n, p in patterns.items() if p.fullmatch("".join(f"{w} " for w in " ".join(lines[at:end]).split()))}
+                    for end in range(at + 1, len(lines) + 1)} if lines[at] else {}
+            ends = [end for end, names in fits.items() if names]
+            if ends:
+                want.append((at, fits[ends[-1]]))
+            at = ends[-1] if ends else at + 1
+        assert len(found) == len(want) and all(a == b and name in names for (a, name), (b, names) in zip(found, want))
+
+
+def test_licences_of_odd_rows(spark):
+    notice = "Released under the MIT License."
+    rows = [(1, notice, "x"), (1, notice, None), (None, "x " * 2_000_000 + "\n" + notice, "y"), (2, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, licences string")
+    assert sorted((r.doc_id or 0, r.licences) for r in scan_licences(docs).collect()) == [(0, ["MIT"]), (1, ["MIT"]), (1, ["MIT"]), (2, [])]
+    assert scan_licences(docs.limit(0)).count() == 0
 
 
 def test_cascade_is_exact_for_its_universe(spark):

@@ -2,7 +2,11 @@
 
 A text is cut into sentences, each sentence is normalised and looked up among the
 sentences that licences are known by, and the sequence of identifiers is compared
-with the licence rules in order. Sentences may be wrapped over several lines.
+with the licence rules in order. Sentences may be wrapped over several lines, and a
+known sentence may have a gap where notices put names of their own.
+
+``SPDX-License-Identifier`` tags are read as expressions: each licence that one names
+is reported.
 """
 
 from __future__ import annotations
@@ -14,12 +18,40 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Licences whose short identifier may stand in a source file's head.
-SHORT_NAMES = ["MIT", "Apache-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later",
-               "LGPL-2.1-or-later", "AGPL-3.0-or-later", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0",
-               "Unlicense", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0"]
+# Licences that a short identifier in a source file's head may name.
+SHORT_NAMES = ["MIT", "MIT-0", "Apache-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later",
+               "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "AGPL-3.0-only",
+               "AGPL-3.0-or-later", "0BSD", "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause", "ISC", "MPL-2.0", "EPL-2.0",
+               "BSL-1.0", "Zlib", "Unlicense", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0"]
+# Short identifiers of the GNU licences as they were written earlier: "GPL-2.0" and "GPL-2.0+".
+OLD_NAMES = {name.replace(ending, old): name for name in SHORT_NAMES
+             for ending, old in (("-only", ""), ("-or-later", "+")) if name.endswith(ending)}
+
+# GNU licences: short name, full name, version and the date in the head of the full text.
+GNU = [("GPL-2.0", "General Public License", "2", "June 1991"),
+       ("GPL-3.0", "General Public License", "3", "29 June 2007"),
+       ("LGPL-2.1", "Lesser General Public License", "2.1", "February 1999"),
+       ("LGPL-3.0", "Lesser General Public License", "3", "29 June 2007"),
+       ("AGPL-3.0", "Affero General Public License", "3", "19 November 2007")]
+
+
+def _gnu_sentences() -> dict[str, str]:
+    """Notices for any later version (``later``) and for one version (``only``), and the head of the text."""
+    found = {}
+    for short, name, version, date in GNU:
+        terms = f"you can redistribute it and/or modify it under the terms of the GNU {name}"
+        by = "as published by the Free Software Foundation"
+        found |= {f"{short}-later": f"{terms} {by}, either version {version} of the License, or (at your option) any "
+                                    "later version.",
+                  f"{short}-only": f"{terms} {by}; version {version} of the License.",
+                  f"{short}-only-short": f"{terms} {by}; version {version}.",
+                  f"{short}-only-first": f"{terms}, version {version}, {by}.",
+                  f"{short}-text": f"GNU {name}, Version {version}, {date}"}
+    return found
+
 
-# Sentences of public licences and of usual notices, by identifier.
+# Sentences of public licences and of usual notices, by identifier. A star stands for
+# up to twelve words.
 SENTENCES = {
     "mit-title": "The MIT License",
     "mit-short-title": "MIT License",
@@ -36,14 +68,8 @@ SENTENCES = {
     "apache-named-notice": "Licensed under the Apache License, Version 2.0 (the \"License\");",
     "apache-use": "you may not use this file except in compliance with the License.",
     "apache-copy": "You may obtain a copy of the License at",
+    "apache-text": "Apache License, Version 2.0, January 2004",
     "gpl-3-work": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-free": "This program is free software:",
-    "gpl-3-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-                   "published by the Free Software Foundation, either version 3 of the License, or (at your option) "
-                   "any later version.",
-    "gpl-2-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-                   "published by the Free Software Foundation; either version 2 of the License, or (at your option) "
-                   "any later version.",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted "
                  "provided that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions "
@@ -51,27 +77,31 @@ SENTENCES = {
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
                   "and the following disclaimer in the documentation and/or other materials provided with the "
                   "distribution.",
-    "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
-                 "or promote products derived from this software without specific prior written permission.",
+    "bsd-advertising": "All advertising materials mentioning features or use of this software must display the "
+                       "following acknowledgement:",
+    "bsd-names": "Neither the name of * may be used to endorse or promote products derived from this software without "
+                 "specific prior written permission.",
+    "bsd-plain-names": "Neither * nor the names of * may be used to endorse or promote products derived from this "
+                       "software without specific prior written permission.",
+    "bsd-no-name": "The name of * may not be used to endorse or promote products derived from this software without "
+                   "specific prior written permission.",
+    "bsd-no-names": "The names of * may not be used to endorse or promote products derived from this software without "
+                    "specific prior written permission.",
     "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
                  "is hereby granted, provided that the above copyright notice and this permission notice appear in all "
                  "copies.",
     "mpl-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "lgpl-free": "This library is free software;",
-    "lgpl-terms": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
-                  "published by the Free Software Foundation; either version 2.1 of the License, or (at your option) "
-                  "any later version.",
-    "agpl-terms": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
-                  "published by the Free Software Foundation, either version 3 of the License, or (at your option) "
-                  "any later version.",
     "unlicense": "This is free and unencumbered software released into the public domain.",
     "cc-by-nc-notice": "Licensed under CC BY-NC 4.0.",
     "cc-by-sa-notice": "Licensed under CC BY-SA 4.0.",
     "cc-by-notice": "Licensed under CC BY 4.0.",
     "cc-by-work": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    **{f"short-{name}": f"SPDX-License-Identifier: {name}" for name in SHORT_NAMES},
+    **_gnu_sentences(),
 }
 
+_BSD = ["bsd-grant", "bsd-source", "bsd-binary"]
+_BSD_NAMES = ["bsd-names", "bsd-plain-names", "bsd-no-name", "bsd-no-names"]
+
 # Licence rules in the order in which they are tried at each sentence.
 RULES = [
     ("MIT", ["mit-grant", "mit-condition"]),
@@ -83,13 +113,15 @@ RULES = [
     ("Apache-2.0", ["apache-named-notice", "apache-use", "apache-copy"]),
     ("Apache-2.0", ["apache-named-notice"]),
     ("Apache-2.0", ["apache-notice"]),
-    ("GPL-3.0-or-later", ["gpl-free", "gpl-3-terms"]),
-    ("GPL-2.0-or-later", ["gpl-free", "gpl-2-terms"]),
+    ("Apache-2.0", ["apache-text"]),
     ("GPL-3.0", ["gpl-3-work"]),
-    ("AGPL-3.0-or-later", ["gpl-free", "agpl-terms"]),
-    ("LGPL-2.1-or-later", ["lgpl-free", "lgpl-terms"]),
-    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
-    ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
+    *((f"{short}-or-later", [f"{short}-later"]) for short, *_ in GNU),
+    *((f"{short}-only", [f"{short}-{form}"]) for short, *_ in GNU for form in ("only", "only-short", "only-first")),
+    *((short, [f"{short}-text"]) for short, *_ in GNU),
+    *(("BSD-4-Clause", [*_BSD, "bsd-advertising", names]) for names in _BSD_NAMES),
+    ("BSD-4-Clause", [*_BSD, "bsd-advertising"]),
+    *(("BSD-3-Clause", [*_BSD, names]) for names in _BSD_NAMES),
+    ("BSD-2-Clause", _BSD),
     ("ISC", ["isc-grant"]),
     ("MPL-2.0", ["mpl-notice"]),
     ("Unlicense", ["unlicense"]),
@@ -97,15 +129,32 @@ RULES = [
     ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
     ("CC-BY-4.0", ["cc-by-notice"]),
     ("CC-BY-4.0", ["cc-by-work"]),
-    *((name, [f"short-{name}"]) for name in SHORT_NAMES),
+    *((name, [name]) for name in SHORT_NAMES),
 ]
 
 _BREAK = re.compile(r"\n|(?<=[.!?:;])\s")
 _WORD = re.compile(r"[^\W_]+")
+_TAG = re.compile(r"SPDX-License-Identifier:", re.IGNORECASE)
+_TERM = re.compile(r"[\w.+-]*[\w+]")
+_SHORT = {name.lower(): name for name in SHORT_NAMES} | {old.lower(): name for old, name in OLD_NAMES.items()}
+GAP, GAP_WORDS, END = "*", 12, ""
+
 
+def _words(text: str) -> list[str]:
+    return _WORD.findall(text.lower())
 
-def _words(text: str) -> tuple[str, ...]:
-    return tuple(_WORD.findall(text.lower()))
+
+def expression_names(expression: str) -> list[str]:
+    """Known licences that a short-identifier expression names, such as
+    ``(MIT OR Apache-2.0) AND ISC``. It ends where no operator follows."""
+    terms = _TERM.findall(expression)
+    names = []
+    for at in range(0, len(terms), 2):
+        if at == 0 or terms[at - 1] != "WITH":  # WITH names an exception
+            names.append(_SHORT.get(terms[at].lower()))
+        if terms[at + 1:at + 2] not in (["AND"], ["OR"], ["WITH"]):
+            break
+    return [name for name in names if name]
 
 
 class LicenceRules:
@@ -116,29 +165,49 @@ class LicenceRules:
 
     def __init__(self, sentences: dict[str, str], rules: list[tuple[str, list[str]]]):
         self.rules = rules
-        self.known: dict[tuple[str, ...], str] = {}
+        self.start: dict = {}  # a tree: the next word, or a gap, leads on; END has the identifier
         for name, sentence in sentences.items():
-            if self.known.setdefault(_words(sentence), name) != name:
-                raise ValueError(f"{name} and {self.known[_words(sentence)]} are the same sentence")
-        self.openings = {words[:n] for words in self.known for n in range(1, len(words) + 1)}
-        self.first = {words[0] for words in self.known}
+            node = self.start
+            for word in re.findall(r"[^\W_]+|\*", sentence.lower()):
+                node = node.setdefault(word, {})
+            if node.setdefault(END, name) != name:
+                raise ValueError(f"{name} and {node[END]} are the same sentence")
+
+    def _longest(self, pieces: list[str], at: int) -> tuple[int, str] | None:
+        """The longest known sentence that begins with a piece: the piece after it, and its identifier."""
+        # Places in the tree, each with the number of words that the gap before it may still take.
+        places, match = [(self.start, 0)], None
+        for end in range(at, len(pieces)):
+            for word in _words(pieces[end]):
+                after = []
+                for node, left in places:
+                    if word in node:
+                        after.append((node[word], 0))
+                        if GAP in node[word]:
+                            after.append((node[word][GAP], GAP_WORDS))
+                    if left:
+                        after.append((node, left - 1))
+                places = after
+                if not places:
+                    return match
+            names = [node[END] for node, _ in places if END in node]
+            if names:
+                match = end + 1, names[0]
+        return match
 
     def sentence_ids(self, text: str) -> list[tuple[int, str]]:
-        """(number of the piece of text, identifier) of every known sentence."""
+        """(number of the piece of text, identifier) of every known sentence. A licence
+        named by a tag has its short name as identifier."""
         pieces = _BREAK.split(text)
         found = []
         at = 0
         while at < len(pieces):
-            joined, end, match = (), at, None
+            tag = _TAG.search(pieces[at]) if ":" in pieces[at] else None
+            if tag:
+                named = pieces[at][tag.end():] or "".join(pieces[at + 1:at + 2])
+                found += [(at, name) for name in expression_names(named)]
             opening = _WORD.search(pieces[at])
-            if opening and opening[0].lower() in self.first:
-                while end < len(pieces):
-                    joined += _words(pieces[end])
-                    end += 1
-                    if joined not in self.openings:
-                        break
-                    if joined in self.known:
-                        match = end, self.known[joined]
+            match = self._longest(pieces, at) if opening and opening[0].lower() in self.start else None
             if match:
                 found.append((at, match[1]))
                 at = match[0]
