@@ -50,6 +50,42 @@ SELECT p.u AS user_name, p.rk AS fellow_rank, p.f AS other_user, p.url,
        coalesce(l.title, s.title) AS title
 FROM picks p LEFT JOIN live_titles l ON l.url = p.url LEFT JOIN sub_titles s ON s.url = p.url"""
 
+ANSWER_REQUESTS_SQL = "WITH " + CLEAN_COMMENTS_CTE + "," + STREAM_COMMENTS_CTE + "," + _SUB_TITLES + """,
+requests AS (
+  SELECT DISTINCT request_id, user_name, requested_at, epoch_us(requested_at) AS moment,
+         epoch_us(requested_at - INTERVAL 1 MONTH) AS month_ago
+  FROM view_requests WHERE route = 'show' AND user_name IS NOT NULL AND requested_at IS NOT NULL
+),
+known AS (
+  SELECT url, author, created_utc, -1 AS since FROM clean
+  UNION ALL SELECT url, author, created_utc, epoch_us("timestamp") FROM sc
+),
+members AS (SELECT url, author, min(since) AS since FROM known GROUP BY 1, 2),
+weights AS (
+  SELECT r.request_id, r.user_name, r.moment, r.month_ago, b.author AS fellow, count(*) AS weight
+  FROM requests r JOIN members a ON a.author = r.user_name AND a.since <= r.moment
+  JOIN members b ON b.url = a.url AND b.author <> a.author AND b.since <= r.moment
+  GROUP BY ALL
+),
+fellows AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id, user_name, moment ORDER BY weight DESC, fellow) AS rk
+                 FROM weights) WHERE rk <= 6
+),
+offers AS (
+  SELECT f.request_id, f.user_name, f.moment, f.rk, f.fellow, k.url,
+         row_number() OVER (PARTITION BY f.request_id, f.user_name, f.moment, f.rk ORDER BY k.created_utc, k.url) AS n
+  FROM fellows f JOIN known k ON k.author = f.fellow AND k.since <= f.moment AND k.created_utc * 1000000 > f.month_ago
+  WHERE NOT EXISTS (SELECT 1 FROM members s WHERE s.author = f.user_name AND s.url = k.url AND s.since <= f.moment)
+),
+live_titles AS (
+  SELECT o.url, o.moment, arg_max(sc.title, (sc."timestamp", sc."partition", sc."offset")) AS title
+  FROM (SELECT DISTINCT url, moment FROM offers WHERE n = 1) o
+  JOIN sc ON sc.url = o.url AND sc.title IS NOT NULL AND epoch_us(sc."timestamp") <= o.moment GROUP BY 1, 2
+)
+SELECT o.request_id, o.rk AS fellow_rank, o.user_name, o.fellow AS other_user, o.url, coalesce(l.title, s.title) AS title
+FROM offers o LEFT JOIN live_titles l ON l.url = o.url AND l.moment = o.moment LEFT JOIN sub_titles s ON s.url = o.url
+WHERE o.n = 1"""
+
 ALL_USER_RECOMMENDATIONS_SQL = "WITH " + CLEAN_COMMENTS_CTE + """,
 members AS (SELECT url, author, min(created_utc) AS first_utc FROM clean GROUP BY 1, 2),
 names AS (SELECT DISTINCT author AS n FROM clean)""" + _EDGES + _FELLOW_PICK + "," + _SUB_TITLES + """
