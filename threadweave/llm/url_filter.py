@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from threadweave.session import materialize
 
-_WORD = 32
+_WORD = 64
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
