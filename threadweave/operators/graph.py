@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadweave.functions.columns import edge_label
 from threadweave.operators.skew import DEFAULT_BLOCK_ROWS, spread_join
 
 
@@ -88,13 +87,6 @@ def top_neighbors(sym_edges: DataFrame, k: int = 6, weight: str = "weight") -> D
                          F.col("user2").alias("fellow"), F.col(weight).alias("weight"))
 
 
-def strongest_fellow(sym_edges: DataFrame) -> DataFrame:
-    """Each user's single strongest fellow with its 'weight user' label."""
-    top = top_neighbors(sym_edges, k=1)
-    return top.select("user", "fellow", "weight",
-                      edge_label("weight", "fellow").alias("label"))
-
-
 def cold_start_users(names: DataFrame, members: DataFrame, name: str = "user_name") -> DataFrame:
     """Names with no fellow, matched exactly. A user has a fellow exactly when one
     of their posts has two members, so no pairs are needed. ``members`` must be

@@ -8,9 +8,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from threadweave.functions.columns import edge_label
 from threadweave.operators import graph, indexes
 from threadweave.operators.skew import DEFAULT_BLOCK_ROWS
 from threadweave.operators.components import connected_components
+from threadweave.operators.fellows import closest_fellows
 from threadweave.operators.window_graph import window_changes
 from threadweave.plans.common import clean, requested_names, write_history
 from threadweave.session import materialize, new_run_dir
@@ -61,11 +63,13 @@ def month_window_graph(spark: SparkSession, root: str, first: str = "2024-02-01"
 
 
 def strongest_fellow(spark: SparkSession, root: str) -> DataFrame:
-    return graph.strongest_fellow(graph.symmetrize(batch_graph(spark, root)))
+    """Each user's single strongest fellow with its 'weight user' label."""
+    top = closest_fellows(materialize(graph.memberships(clean(spark, root))), k=1)
+    return top.select("user", "fellow", "weight", edge_label("weight", "fellow").alias("label"))
 
 
 def top_neighbors(spark: SparkSession, root: str) -> DataFrame:
-    return graph.top_neighbors(graph.symmetrize(batch_graph(spark, root)), k=6)
+    return closest_fellows(materialize(graph.memberships(clean(spark, root))), k=6)
 
 
 def cold_start_users(spark: SparkSession, root: str) -> DataFrame:
