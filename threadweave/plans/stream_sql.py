@@ -1,10 +1,13 @@
 """Reference SQL (DuckDB) for the streaming jobs' final tables."""
 
 from threadweave.plans.batch_sql import CLEAN_COMMENTS_CTE
+from threadweave.plans.ingest_sql import TICK_REPLAY_PUBLISH_SQL
 from threadweave.plans.realtime_sql import (
     REALTIME_INDEXES_SQL, STREAM_COMMENTS_CTE, STREAM_HOT_POSTS_SQL, STREAM_TITLE_CACHE_SQL,
 )
 
+PACED_TICK_REPLAY_SQL = TICK_REPLAY_PUBLISH_SQL
+
 _MEMBER_EDGES = """
 hist AS (SELECT DISTINCT url, author FROM clean),
 allm AS (SELECT DISTINCT url, author FROM (SELECT url, author FROM clean UNION ALL SELECT url, author FROM sc)),
