@@ -1,5 +1,7 @@
 """Hot keys are split into blocks without changing any result."""
 
+import contextlib
+import io
 import random
 
 from pyspark.sql import functions as F
@@ -54,3 +56,19 @@ def test_two_hop_with_a_hub_equals_plain(spark):
     small = rows_of(ego.two_hop(members, centers, block_rows=4), "center", "hop1", "hop2", "weight")
     plain = rows_of(ego.two_hop(members, centers, block_rows=None), "center", "hop1", "hop2", "weight")
     assert small == plain and len(plain) > 0
+
+
+def _shuffled_by(df, column):
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        df.explain()
+    return f"hashpartitioning({column}" in plan.getvalue()
+
+
+def test_pairs_are_counted_without_a_shuffle(spark):
+    members = _random_members(spark)
+    plain = rows_of(graph.co_comment_edges(members, block_rows=None), "user1", "user2", "weight")
+    for block in (5, 1024):
+        edges = graph.co_comment_edges(members, block_rows=block)
+        assert rows_of(edges, "user1", "user2", "weight") == plain
+        assert not _shuffled_by(edges, "user1")

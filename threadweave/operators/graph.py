@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadweave.operators.skew import DEFAULT_BLOCK_ROWS, spread_join
+from threadweave.operators.skew import DEFAULT_BLOCK_ROWS, pairs_in_cells, spread_join
 
 
 def post_author_pairs(comments: DataFrame, post: str = "url", user: str = "author") -> DataFrame:
@@ -60,8 +60,12 @@ def edge_weights(pairs: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
 
 def co_comment_edges(members: DataFrame, keys: tuple[str, ...] = (),
                      block_rows: int | None = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Weighted undirected graph, one row per pair with ``user1 < user2``."""
-    return edge_weights(co_comment_pairs(members, keys, block_rows), keys)
+    """Weighted undirected graph, one row per pair with ``user1 < user2``. Pairs are
+    counted where they arise, see :func:`pairs_in_cells`; they are never shuffled."""
+    if block_rows is None:
+        return edge_weights(co_comment_pairs(members, keys, block_rows), keys)
+    pairs = pairs_in_cells(members, [*keys, "url"], "author", list(keys), block_rows)
+    return edge_weights(pairs, ("cell", *keys)).drop("cell")
 
 
 def symmetrize(edges: DataFrame, weight: str = "weight") -> DataFrame:

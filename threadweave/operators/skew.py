@@ -112,3 +112,38 @@ def spread_join(left: DataFrame, right: DataFrame, on: list[str],
     keys = [*on, "_i", "_j"]
     return (lhs.repartition(parts, *keys).join(rhs.repartition(parts, *keys), keys)
             .drop("_i", "_j"))
+
+
+def _groups(rows: DataFrame, on: list[str], user: str, n: int, parts: int, group: str) -> DataFrame:
+    """(on..., group, group + "_rows"): each key's rows in ``n`` groups by the hash of ``user``."""
+    columns = [c for c in rows.columns if c not in on]
+    return (rows.withColumn(group, F.pmod(F.xxhash64(user), F.lit(n)).cast("int")).repartition(parts, *on)
+            .groupBy(*on, group).agg(F.collect_list(F.struct(*columns)).alias(f"{group}_rows")))
+
+
+def _in_cells(met: DataFrame, cell: Column, n: int, on: list[str]) -> DataFrame:
+    """Groups that met, brought to the task of their cell and only there paired row by row."""
+    return (met.select(*on, cell.cast("int").alias("cell"), "_i_rows", "_j_rows").repartitionById(n, F.col("cell"))
+            .select(*on, "cell", "_j_rows", F.inline("_i_rows")).select("*", F.inline("_j_rows")).drop("_j_rows"))
+
+
+def pairs_in_cells(rows: DataFrame, on: list[str], user: str, keep: list[str],
+                   block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """(keep..., cell, user1, user2): every pair of ``rows`` (on..., user) with equal keys,
+    ``user1 < user2``, and the key columns ``keep``.
+
+    Users are dealt into groups, and a cell is one task that gets all pairs of two groups.
+    So whatever is grouped by ``cell`` and both users needs no shuffle of the pairs: only
+    lists of users move, and each user of a post at most once for each group."""
+    sizes = rows.groupBy(*on).agg(F.count(F.lit(1)).cast("double").alias("n"))
+    stats = sizes.agg(F.sum("n").alias("rows"), F.sum(F.expr("n * (n - 1) / 2")).alias("pairs")).first()
+    cells = join_partitions(rows.sparkSession, stats["pairs"] or 0.0, 2 * block_rows ** 2)
+    n = math.ceil(math.sqrt(2 * cells))
+    parts = join_partitions(rows.sparkSession, (stats["rows"] or 0.0) * n)
+    left = _groups(rows.select(*on, F.col(user).alias("_a")), on, "_a", n, parts, "_i")
+    right = _groups(rows.select(*on, F.col(user).alias("_b")), on, "_b", n, parts, "_j")
+    # Two groups meet once, so their pairs come in either order; a group meets itself in both.
+    met = left.join(right, on).where("_i <= _j").withColumn("_same", F.expr("_i = _j"))
+    pairs = _in_cells(met, F.expr("_j * (_j + 1) / 2 + _i"), n * (n + 1) // 2, [*keep, "_same"])
+    return (pairs.where((F.col("_a") < F.col("_b")) | (~F.col("_same") & (F.col("_a") > F.col("_b"))))
+            .select(*keep, "cell", F.least("_a", "_b").alias("user1"), F.greatest("_a", "_b").alias("user2")))
