@@ -72,3 +72,11 @@ def test_pairs_are_counted_without_a_shuffle(spark):
         edges = graph.co_comment_edges(members, block_rows=block)
         assert rows_of(edges, "user1", "user2", "weight") == plain
         assert not _shuffled_by(edges, "user1")
+
+
+def test_pairs_of_each_month_are_counted_without_a_shuffle(spark):
+    members = _random_members(spark).withColumn("year_month", F.when(F.length("author") == 2, "2024_01").otherwise("2024_02"))
+    columns = ("year_month", "user1", "user2", "weight")
+    edges = graph.co_comment_edges(members, ("year_month",))
+    assert rows_of(edges, *columns) == rows_of(graph.co_comment_edges(members, ("year_month",), None), *columns)
+    assert not _shuffled_by(edges, "year_month")
