@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from tests.builders import comments, rows_of
-from threadweave.operators import ego, graph
+from threadweave.operators import activity, ego, graph
 from threadweave.operators.skew import spread_join
 
 
@@ -80,3 +80,13 @@ def test_pairs_of_each_month_are_counted_without_a_shuffle(spark):
     edges = graph.co_comment_edges(members, ("year_month",))
     assert rows_of(edges, *columns) == rows_of(graph.co_comment_edges(members, ("year_month",), None), *columns)
     assert not _shuffled_by(edges, "year_month")
+
+
+def test_walks_are_counted_without_a_shuffle(spark):
+    history = _random_members(spark).select("url", "author", F.col("n_comments").alias("n"))
+    authors = spark.createDataFrame([("u1", 2, "x"), ("u1", 1, "y"), ("u7", 3, "x")], "author string, mult int, slice string")
+    plain = rows_of(activity.walk_counts(authors, history, block_rows=None), "slice", "author", "fellow", "n_walks")
+    for block in (5, 1024):
+        walks = activity.walk_counts(authors, history, block_rows=block)
+        assert rows_of(walks, "slice", "author", "fellow", "n_walks") == plain
+        assert not _shuffled_by(walks, "slice")
