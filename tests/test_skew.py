@@ -3,6 +3,7 @@
 import contextlib
 import io
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -58,11 +59,11 @@ def test_two_hop_with_a_hub_equals_plain(spark):
     assert small == plain and len(plain) > 0
 
 
-def _shuffled_by(df, column):
+def _shuffled_by(df, columns):
     plan = io.StringIO()
     with contextlib.redirect_stdout(plan):
         df.explain()
-    return f"hashpartitioning({column}" in plan.getvalue()
+    return re.search(rf"hashpartitioning\({columns}", plan.getvalue()) is not None
 
 
 def test_pairs_are_counted_without_a_shuffle(spark):
@@ -79,7 +80,17 @@ def test_pairs_of_each_month_are_counted_without_a_shuffle(spark):
     columns = ("year_month", "user1", "user2", "weight")
     edges = graph.co_comment_edges(members, ("year_month",))
     assert rows_of(edges, *columns) == rows_of(graph.co_comment_edges(members, ("year_month",), None), *columns)
-    assert not _shuffled_by(edges, "year_month")
+    assert not _shuffled_by(edges, r"year_month#\d+, user1")
+
+
+def test_fellows_of_some_users_are_counted_without_a_shuffle(spark):
+    members = _random_members(spark)
+    users = spark.createDataFrame([("u1",), ("u7",), ("nobody",)], "user_name string")
+    plain = rows_of(graph.incident_edges(members, users, block_rows=None), "user1", "user2", "weight")
+    for block in (5, 1024):
+        edges = graph.incident_edges(members, users, block_rows=block)
+        assert rows_of(edges, "user1", "user2", "weight") == plain
+        assert not _shuffled_by(edges, "user1")
 
 
 def test_walks_are_counted_without_a_shuffle(spark):
