@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadweave.operators.skew import DEFAULT_BLOCK_ROWS, pairs_in_cells, spread_join
+from threadweave.operators.skew import DEFAULT_BLOCK_ROWS, join_in_cells, pairs_in_cells, spread_join
 
 
 def post_author_pairs(comments: DataFrame, post: str = "url", user: str = "author") -> DataFrame:
@@ -133,6 +133,9 @@ def incident_edges(members: DataFrame, users: DataFrame, name: str = "user_name"
     wanted = users.select(F.col(name).alias("author")).distinct()
     left = members.join(wanted, "author", "left_semi").select("url", F.col("author").alias("user1"))
     right = members.select("url", F.col("author").alias("user2"))
-    pairs = spread_join(left, right, ["url"], ["user1"], ["user2"], block_rows)
+    if block_rows is None:
+        pairs = left.join(right, "url").withColumn("cell", F.lit(0))
+    else:
+        pairs = join_in_cells(left, right, ["url"], "user1", "user2", block_rows)
     return (pairs.where(F.col("user1") != F.col("user2"))
-            .groupBy("user1", "user2").agg(F.count(F.lit(1)).alias("weight")))
+            .groupBy("cell", "user1", "user2").agg(F.count(F.lit(1)).alias("weight")).drop("cell"))
