@@ -101,3 +101,23 @@ def test_walks_are_counted_without_a_shuffle(spark):
         walks = activity.walk_counts(authors, history, block_rows=block)
         assert rows_of(walks, "slice", "author", "fellow", "n_walks") == plain
         assert not _shuffled_by(walks, "slice")
+
+
+def test_replayed_pairs_are_not_multiplied_before_a_shuffle(spark):
+    history = _random_members(spark).select("url", "author", F.col("n_comments").alias("n"))
+    comments = spark.createDataFrame([("x", "p1", "u1"), ("x", "p2", "u1"), ("y", "p1", "u1"), ("x", "p1", "u7"), ("z", "p1", "u7")],
+                                     "slice string, url string, author string")
+    columns = ("slice", "user1", "user2", "weight")
+    walks = {}
+    counts = {(r.url, r.author): r.n for r in history.collect()}
+    for c in comments.collect():
+        for (url, author), n in counts.items():
+            if author == c.author:
+                for (other_url, fellow), m in counts.items():
+                    if other_url == url:
+                        key = (c.slice, min(author, fellow), max(author, fellow))
+                        walks[key] = walks.get(key, 0) + n * m
+    for block in (5, 1024):
+        edges = activity.history_replay_edges(comments, history, block)
+        assert rows_of(edges, *columns) == sorted((*key, n) for key, n in walks.items())
+        assert not _shuffled_by(edges, "slice")
