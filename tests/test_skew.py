@@ -5,6 +5,7 @@ import io
 import random
 import re
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.builders import comments, rows_of
@@ -121,3 +122,19 @@ def test_replayed_pairs_are_not_multiplied_before_a_shuffle(spark):
         edges = activity.history_replay_edges(comments, history, block)
         assert rows_of(edges, *columns) == sorted((*key, n) for key, n in walks.items())
         assert not _shuffled_by(edges, "slice")
+
+
+def test_activity_of_a_pair_is_added_up_in_one_task(spark):
+    history = _random_members(spark).select("url", "author", F.col("n_comments").alias("n"))
+    comments = spark.createDataFrame([("x", "p1", "u1"), ("y", "p1", "u1"), ("x", "p1", "u7")], "slice string, url string, author string")
+    delta = activity.activity_delta(comments, history)
+    apart = activity.within_batch_edges(comments).unionByName(activity.history_replay_edges(comments, history))
+    columns = ("slice", "user1", "user2", "weight")
+    assert rows_of(delta, *columns) == rows_of(apart.groupBy("slice", "user1", "user2").agg(F.sum("weight").alias("weight")), *columns)
+    # The running total of a pair needs no further shuffle.
+    running = delta.withColumn("total", F.sum("weight").over(Window.partitionBy("user1", "user2").orderBy("slice")))
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        running.explain()
+    assert len(re.findall(r"hashpartitioning\(user1#\d+, user2#\d+, \d+\)", plan.getvalue())) == 1
+    assert len(re.findall(r"hashpartitioning\(slice#\d+, user1#\d+, user2#\d+, \d+\)", plan.getvalue())) == 1  # of pairs within a batch
