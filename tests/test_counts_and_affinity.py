@@ -72,3 +72,21 @@ def test_best_posts_equal_a_full_ranking(spark, block_rows):
     assert found.keys() == want.keys()
     for author, scores in found.items():
         assert scores == pytest.approx(sorted(want[author], reverse=True)[:6], abs=1e-4)
+
+
+def test_users_are_not_copied_for_each_thousand_posts_of_a_fellow(spark, monkeypatch):
+    rows = [("prolific", f"p{i:04d}", i) for i in range(3000)] + [(f"u{i}", f"p{i:04d}", i) for i in range(20)]
+    members = graph.memberships(comments(spark, rows)).cache()
+    model = affinity.fit_affinity(members, rank=2, max_iter=1)
+    fellows = graph.top_neighbors(graph.symmetrize(graph.co_comment_edges(members)), 1).cache()
+    sent, spread = [], affinity.spread_blocks
+
+    def watched(*args):
+        sent.append(spread(*args))
+        return sent[-1]
+
+    monkeypatch.setattr(affinity, "spread_blocks", watched)
+    monkeypatch.setattr(affinity, "MAX_SCORES", 7_000, raising=False)  # two users at a time
+    best = affinity.best_unseen(model, fellows, members, 6)
+    assert best.where("author <> 'prolific'").count() == 20 * 6
+    assert sent[0][0].count() == fellows.count()
