@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.builders import comments, rows_of
 from threadweave.operators import activity, ego, graph
-from threadweave.operators.skew import spread_join
+from threadweave.operators.delta import membership_delta, new_memberships, total_delta
+from threadweave.operators.skew import spread_join, user_groups
 
 
 def _random_members(spark, n_rows=400, n_users=60, seed=7):
@@ -84,6 +85,19 @@ def test_pairs_of_each_month_are_counted_without_a_shuffle(spark):
     assert not _shuffled_by(edges, r"year_month#\d+, user1")
 
 
+def test_weights_of_both_layers_arise_in_one_task(spark):
+    known = _random_members(spark).select("url", "author")
+    new = new_memberships(_random_members(spark, seed=8).select("url", "author", F.lit(0).alias("slice")), known)
+    groups = user_groups(known, ["url"], 5)
+    merged = graph.merge_layers(graph.co_comment_edges(known, block_rows=5, groups=groups),
+                                total_delta(membership_delta(new, known, 5, groups)))
+    assert not _shuffled_by(merged, "user1")
+    before = {(a, b): w for a, b, w in rows_of(graph.co_comment_edges(known, block_rows=None), "user1", "user2", "weight")}
+    after = graph.co_comment_edges(known.unionByName(new.select("url", "author")), block_rows=None)
+    assert rows_of(merged, "user1", "user2", "batch_weight", "weight") == [
+        (a, b, before.get((a, b), 0), w) for a, b, w in rows_of(after, "user1", "user2", "weight")]
+
+
 def test_fellows_of_some_users_are_counted_without_a_shuffle(spark):
     members = _random_members(spark)
     users = spark.createDataFrame([("u1",), ("u7",), ("nobody",)], "user_name string")
