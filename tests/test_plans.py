@@ -4,7 +4,7 @@ jobs; filters and column pruning reach the Parquet scan."""
 import pytest
 
 from tests.conftest import data_root
-from threadweave.plans import batch, ego, recommend
+from threadweave.plans import batch, delta, ego, recommend
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -38,3 +38,9 @@ def test_top_k_keeps_partial_limits_before_the_shuffle(spark):
     lines = [line for line in plan.splitlines() if "WindowGroupLimit" in line or "Exchange" in line]
     kinds = ["limit" if "WindowGroupLimit" in line else "exchange" for line in lines]
     assert kinds[:3] == ["limit", "exchange", "limit"]
+
+
+def test_merged_weights_are_ranked_where_they_arise(spark):
+    plan = _plan(delta.top_fellows(spark, data_root("sf0.001")))
+    assert "FullOuter" in plan  # not read back from a stored copy
+
