@@ -40,6 +40,11 @@ def test_top_k_keeps_partial_limits_before_the_shuffle(spark):
     assert kinds[:3] == ["limit", "exchange", "limit"]
 
 
+def test_changes_of_a_pair_are_added_up_where_they_arise(spark):
+    plan = _plan(batch.month_window_graph(spark, data_root("sf0.001")))
+    assert "hashpartitioning(user1" not in plan and "hashpartitioning(day" not in plan
+
+
 def test_merged_weights_are_ranked_where_they_arise(spark):
     plan = _plan(delta.top_fellows(spark, data_root("sf0.001")))
     assert "FullOuter" in plan  # not read back from a stored copy

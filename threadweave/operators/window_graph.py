@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadweave.functions.columns import utc_date
-from threadweave.operators.skew import DEFAULT_BLOCK_ROWS, spread_join
+from threadweave.operators.skew import DEFAULT_BLOCK_ROWS, pairs_in_cells
+from threadweave.session import materialize
 
 
 def day_of_leaving(day: Column) -> Column:
@@ -39,20 +40,20 @@ def active_spans(comments: DataFrame) -> DataFrame:
 
 def window_changes(comments: DataFrame, first: dt.date, last: dt.date,
                    block_rows: int | None = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """(day, user1, user2, change): how pairs' weights differ between the windows of each
+    """(cell, day, user1, user2, change): how pairs' weights differ between the windows of each
     day from ``first`` to ``last`` and of the day before.
 
     The graph of the window before ``first`` is included, as changes on that day. Rows of
-    ``comments`` have url, author and created_utc; repeated rows change nothing."""
+    ``comments`` have url, author and created_utc; repeated rows change nothing. All changes
+    of a pair arise in the task of its ``cell``."""
     before = first - dt.timedelta(days=1)
     day = utc_date("created_utc")
-    spans = active_spans(comments.where((day <= F.lit(last)) & (day_of_leaving(day) > F.lit(before))))
-    left = spans.select("url", F.col("author").alias("user1"), F.col("enters").alias("e1"), F.col("leaves").alias("l1"))
-    right = spans.select("url", F.col("author").alias("user2"), F.col("enters").alias("e2"), F.col("leaves").alias("l2"))
-    both = (spread_join(left, right, ["url"], ["user1"], ["user2"], block_rows).where("user1 < user2")
-            .select("user1", "user2", F.greatest("e1", "e2", F.lit(before)).alias("gained"), F.least("l1", "l2").alias("lost"))
+    spans = materialize(active_spans(comments.where((day <= F.lit(last)) & (day_of_leaving(day) > F.lit(before)))))
+    both = (pairs_in_cells(spans, ["url"], "author", [], block_rows, ("enters", "leaves"))
+            .select("cell", "user1", "user2", F.greatest("enters_a", "enters_b", F.lit(before)).alias("gained"),
+                    F.least("leaves_a", "leaves_b").alias("lost"))
             .where("gained < lost"))
     events = F.array(F.struct(F.col("gained").alias("day"), F.lit(1).alias("change")),
                      F.struct(F.col("lost").alias("day"), F.lit(-1).alias("change")))
-    return (both.select("user1", "user2", F.inline(events)).where(F.col("day") <= F.lit(last))
-            .groupBy("day", "user1", "user2").agg(F.sum("change").alias("change")).where("change <> 0"))
+    return (both.select("cell", "user1", "user2", F.inline(events)).where(F.col("day") <= F.lit(last))
+            .groupBy("cell", "day", "user1", "user2").agg(F.sum("change").alias("change")).where("change <> 0"))

@@ -54,10 +54,11 @@ def month_window_graph(spark: SparkSession, root: str, first: str = "2024-02-01"
     """Day by day, the pairs whose weight in the graph of the past month changes:
     (day, user1, user2, weight, change). Stores the graph as it stands after the last day."""
     start = dt.date.fromisoformat(first)
-    changes = materialize(window_changes(clean(spark, root), start, dt.date.fromisoformat(last)))
-    (changes.groupBy("user1", "user2").agg(F.sum("change").alias("weight")).where("weight > 0")
+    # Not stored: there can be far more changes than comments, and each pair's are in one task.
+    changes = window_changes(clean(spark, root), start, dt.date.fromisoformat(last))
+    (changes.groupBy("cell", "user1", "user2").agg(F.sum("change").alias("weight")).where("weight > 0").drop("cell")
      .write.parquet(f"{new_run_dir(spark, 'month-graph')}/edges"))
-    so_far = Window.partitionBy("user1", "user2").orderBy("day")
+    so_far = Window.partitionBy("cell", "user1", "user2").orderBy("day")
     return (changes.withColumn("weight", F.sum("change").over(so_far)).where(F.col("day") >= F.lit(start))
             .select("day", "user1", "user2", "weight", "change"))
 
