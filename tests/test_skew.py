@@ -85,6 +85,23 @@ def test_pairs_of_each_month_are_counted_without_a_shuffle(spark):
     assert not _shuffled_by(edges, r"year_month#\d+, user1")
 
 
+def test_edges_of_a_user_arise_where_they_are_stored(spark):
+    members = _random_members(spark)
+    both = graph.symmetrize(graph.co_comment_edges(members, block_rows=None))
+    for pairs_per_task in (40, 1_000_000):
+        edges = graph.edges_by_user(members, pairs_per_task)
+        assert rows_of(edges, "user1", "user2", "weight") == rows_of(both, "user1", "user2", "weight")
+        assert not _shuffled_by(edges, "user1")
+        parts = {}
+        for r in edges.withColumn("part", F.spark_partition_id()).collect():
+            parts.setdefault((r.part, r.user1), []).append((-r.weight, r.user2))
+        assert len(parts) == len({user for _, user in parts}) and all(rows == sorted(rows) for rows in parts.values())
+
+
+def test_users_without_fellows_have_no_edges(spark):
+    assert graph.edges_by_user(graph.memberships(comments(spark, [("a", "p", 1), ("b", "q", 2)]))).collect() == []
+
+
 def test_weights_of_both_layers_arise_in_one_task(spark):
     known = _random_members(spark).select("url", "author")
     new = new_memberships(_random_members(spark, seed=8).select("url", "author", F.lit(0).alias("slice")), known)

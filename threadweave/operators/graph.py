@@ -13,7 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadweave.operators.skew import DEFAULT_BLOCK_ROWS, join_in_cells, pairs_in_cells, spread_join
+from threadweave.operators.numbering import dense_number
+from threadweave.operators.skew import DEFAULT_BLOCK_ROWS, join_in_cells, join_partitions, pairs_in_cells, spread_join
+from threadweave.session import materialize
+
+# Pairs that one task of :func:`edges_by_user` counts and sorts in memory.
+PAIRS_PER_TASK = 8_000_000
 
 
 def post_author_pairs(comments: DataFrame, post: str = "url", user: str = "author") -> DataFrame:
@@ -79,6 +84,31 @@ def symmetrize(edges: DataFrame, weight: str = "weight") -> DataFrame:
             .select(F.col("u").alias("user1"), F.col("v").alias("user2"), F.col("w").alias(weight)))
 
 
+def edges_by_user(members: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """(user1, user2, weight): the graph in both directions. A user's edges are in one
+    partition, heaviest first, then by name. ``members`` must be distinct per (url, author).
+
+    Edges arise in the task where they stay: each task owns some users and gets the member
+    lists of their posts. In place of names, lists have numbers in the order of the names."""
+    users = dense_number(members.select(F.col("author").alias("name")).distinct(), [F.col("name")], "id")
+    numbers = members.select("url", F.col("author").alias("name")).join(users, "name")
+    posts = materialize(numbers.groupBy("url").agg(F.sort_array(F.collect_list(F.col("id").cast("int"))).alias("others"))
+                        .where(F.size("others") > 1).select("others"))
+    pairs = posts.agg(F.sum(F.size("others").cast("double") * (F.size("others") - 1))).first()[0]
+    n = join_partitions(members.sparkSession, pairs or 0.0, pairs_per_task)
+    owners = F.array_distinct(F.transform("others", lambda user: user % n))
+    met = (posts.select("others", F.explode(owners).alias("cell")).repartitionById(n, F.col("cell"))
+           .select("cell", "others", F.explode(F.filter("others", lambda user: user % n == F.col("cell"))).alias("a"))
+           .select("cell", "a", F.explode("others").alias("b")).where("a <> b"))
+    edges = met.groupBy("cell", "a", "b").agg(F.count(F.lit(1)).alias("weight"))
+    # Every task gets all names, without a detour through the driver.
+    names = users.select(F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("cell"), F.col("id").cast("int").alias("id"), "name")
+    names = names.repartitionById(n, F.col("cell")).hint("shuffle_hash")
+    for column, name in (("a", "user1"), ("b", "user2")):
+        edges = edges.join(names.select("cell", F.col("id").alias(column), F.col("name").alias(name)), ["cell", column])
+    return edges.sortWithinPartitions("a", F.col("weight").desc(), "b").select("user1", "user2", "weight")
+
+
 def top_neighbors(sym_edges: DataFrame, k: int = 6, weight: str = "weight") -> DataFrame:
     """Each user's ``k`` heaviest fellows: (user, rank, fellow, weight).
 

@@ -116,12 +116,8 @@ def write_post_users(post_users: DataFrame, path: str) -> None:
     write_sorted(post_users, ["url", "author"], path)
 
 
-def write_edges(sym_edges: DataFrame, path: str) -> None:
-    """Store both directions of each edge clustered by user1, heaviest first.
-
-    Hash partitioning on user1 keeps each user's fellows together in one
-    file, sorted by weight; a user's fellow list is bounded by the number of
-    users, so no partition grows with the comment volume."""
-    order = [F.col("user1"), F.col("weight").desc(), F.col("user2")]
-    (sym_edges.repartition("user1").sortWithinPartitions(*order)
-     .write.mode("errorifexists").parquet(path))
+def write_edges(edges: DataFrame, path: str) -> None:
+    """Store both directions of each edge as :func:`~threadweave.operators.graph.edges_by_user`
+    gives them: clustered by user1, heaviest first. A user's fellow list is bounded by
+    the number of users, so no file grows with the comment volume alone."""
+    edges.write.mode("errorifexists").parquet(path)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from threadweave.functions.columns import edge_label
 from threadweave.operators import graph, indexes
-from threadweave.operators.skew import DEFAULT_BLOCK_ROWS
 from threadweave.operators.components import connected_components
 from threadweave.operators.fellows import closest_fellows
 from threadweave.operators.window_graph import window_changes
@@ -40,7 +39,7 @@ def symmetric_edge_table(spark: SparkSession, root: str) -> DataFrame:
     """Write the graph in both directions, clustered by user1 and heaviest
     first, and read the stored table back."""
     path = new_run_dir(spark, "edges")
-    indexes.write_edges(graph.symmetrize(batch_graph(spark, root)), path)
+    indexes.write_edges(graph.edges_by_user(graph.memberships(clean(spark, root))), path)
     return spark.read.schema(indexes.EDGES_SCHEMA).parquet(path)
 
 
@@ -145,7 +144,7 @@ def requested_user_posts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_batch_views(spark: SparkSession, comments: DataFrame, submissions: DataFrame,
-                      out: str, block_rows: int | None = DEFAULT_BLOCK_ROWS) -> dict:
+                      out: str) -> dict:
     """Full rebuild of the batch layer under ``out``.
 
     Writes the rejected rows with their reason, the by-user and by-post
@@ -160,8 +159,7 @@ def build_batch_views(spark: SparkSession, comments: DataFrame, submissions: Dat
     try:
         indexes.write_user_posts(indexes.user_posts_table(cleaned), paths["user_posts"])
         indexes.write_post_users(indexes.post_users_table(cleaned), paths["post_users"])
-        edges = graph.co_comment_edges(graph.memberships(cleaned), block_rows=block_rows)
-        indexes.write_edges(graph.symmetrize(edges), paths["edges"])
+        indexes.write_edges(graph.edges_by_user(graph.memberships(cleaned)), paths["edges"])
     finally:
         cleaned.unpersist()
     return paths
