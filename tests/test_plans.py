@@ -2,6 +2,7 @@
 jobs; filters and column pruning reach the Parquet scan."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from threadweave.plans import batch, delta, ego, recommend
@@ -49,3 +50,8 @@ def test_merged_weights_are_ranked_where_they_arise(spark):
     plan = _plan(delta.top_fellows(spark, data_root("sf0.001")))
     assert "FullOuter" in plan  # not read back from a stored copy
 
+
+def test_the_batch_build_stores_edges_where_they_arise(spark):
+    # A task of the build owns whole users, so that no user is in two files.
+    edges = batch.batch_view_build(spark, data_root("sf0.001")).select("user1", F.input_file_name().alias("file")).distinct()
+    assert edges.count() == edges.select("user1").distinct().count() > 0
